@@ -48,5 +48,9 @@ def utc_date(ts: Column) -> Column:
 
 
 def ns_to_ts(ts_ns: Column) -> Column:
-    """Epoch nanoseconds to a microsecond timestamp, truncated toward negative infinity."""
-    return F.timestamp_micros(F.floor(ts_ns / F.lit(1000)).cast("long"))
+    """Epoch nanoseconds to a microsecond timestamp, dropping the sub-microsecond part.
+
+    The division is done in exact decimal arithmetic; a double would lose
+    precision at nanosecond magnitudes.
+    """
+    return F.timestamp_micros(F.floor(ts_ns.cast("decimal(20,0)") / F.lit(1000)).cast("long"))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 # scheme ':' '//' authority path ['?' query] ['#' fragment]
 URL_PATTERN = r"^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$"
-# A percent sign must start a two-digit hex escape.
-BAD_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
+# A percent sign not followed by two hex digits is a malformed escape.
+BAD_ESCAPE = r"%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)"
 
 
 def rebuilt_url(scheme: Column, host: Column, target: Column, via_connect: Column) -> Column:
