@@ -13,17 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlframe.functions.headers import empty_headers
 from crawlframe.operators.config import resolve_config, with_urls
 from crawlframe.operators.freshness import dedupe_fresh
 from crawlframe.operators.identity import with_fingerprint
 from crawlframe.operators.rules import Rule, rule_status, winning_priority
+from crawlframe.operators.sessions import caller_user_agent
 
 # Narrow request columns carried through routing.
 ROUTE_COLUMNS = (
     "rid", "instance", "ts", "gid", "method", "url", "host",
     "force_ua", "ua_type", "use_proxy", "session_id", "sticky_cookies", "sticky_ua",
     "max_age_s", "serve_failures",
-    "cache_enabled", "sessions_enabled", "interceptions_enabled", "log_enabled",
+    "cache_enabled", "sessions_enabled", "interceptions_enabled", "log_enabled", "caller_ua",
 )
 
 ROUTED_COLUMNS = (
@@ -36,6 +38,7 @@ def prepare_requests(requests: DataFrame, settings: DataFrame, use_proxy: bool,
     df = with_urls(requests)
     df = resolve_config(df, settings, use_proxy)
     df = with_fingerprint(df)
+    df = df.withColumn("caller_ua", caller_user_agent(F.coalesce(F.col("headers"), empty_headers())))
     prio = winning_priority(rules, F.col("url"), F.col("method"))
     return df.select(*ROUTE_COLUMNS, prio.alias("matched_priority"))
 
