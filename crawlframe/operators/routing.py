@@ -86,6 +86,8 @@ def route_prepared(joined: DataFrame, rules: list[Rule], seeds: DataFrame | None
         F.lit(None).cast("string").alias("reason"),
     )
     cached_in = passed.where(F.col("cache_enabled")).withColumn("status_code", F.col("response_status"))
+    if seeds is not None:
+        seeds = seeds.join(cached_in.select("instance", "gid").distinct(), ["instance", "gid"], "left_semi")
     decided = dedupe_fresh(cached_in, seeds=seeds, passthrough=rest_cols)
     cached = decided.select(
         *rest_cols,

@@ -7,6 +7,7 @@ Spark can prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+import os
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """Open one input table as a file stream with its declared schema."""
-    return (
-        spark.readStream.schema(TABLES[name])
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(table_path(data_dir, name))
-    )
+    """Open one input table as a file stream with its declared schema.
+
+    A table stored as a folder of files is streamed file by file; a table
+    stored as a single file is streamed from its folder with a name filter.
+    """
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", max_files)
+    if os.path.isdir(path) or "://" in path:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

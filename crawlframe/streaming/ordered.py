@@ -1,0 +1,157 @@
+"""Ordered micro-batches: lateness, repeats, and finalization in event-time order.
+
+A request is *late* when its ``ts`` is more than ``delay`` before the
+greatest ``ts`` of all rows earlier in the stream (file order, then row
+position); late rows are dropped and written to a report. Repeated
+deliveries of a ``rid`` count once.
+
+Kept rows are *finalized* once no later kept row can precede them: every
+future kept row has ``ts >= max_ts - delay``, so rows below that horizon
+are final and are handed on in (ts, rid) order. Rows above it wait in a
+buffer table. Results therefore equal a batch run over all kept rows,
+however the input is cut into micro-batches.
+
+The running maximum in file order is computed without a global sort: the
+stream is cut into chunks of rows, chunk maxima are combined on the small
+chunk table, and each chunk finishes its own running maximum.
+"""
+
+from __future__ import annotations
+
+import posixpath
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from crawlframe.sources.tables import read_stream
+
+DELAY_S = 600
+CHUNK_ROWS = 1 << 16
+
+
+def _path(*parts: str) -> str:
+    return posixpath.join(*parts)
+
+
+def read_batches(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
+    """Union of the per-batch snapshots in ``folder`` (``batch=<id>``), optionally only earlier batches."""
+    try:
+        df = spark.read.parquet(folder)
+    except Exception:  # nothing written yet
+        return None
+    if before is not None:
+        df = df.where(F.col("batch") < before)
+    return df
+
+
+def read_batch(spark: SparkSession, folder: str, batch: int) -> DataFrame | None:
+    try:
+        return spark.read.parquet(_path(folder, f"batch={batch}"))
+    except Exception:
+        return None
+
+
+def write_batch(df: DataFrame, folder: str, batch: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one batch's output; a replay of the batch overwrites the same folder."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(_path(folder, f"batch={batch}"))
+
+
+def late_flags(rows: DataFrame, carry_max, delay_s: int = DELAY_S) -> DataFrame:
+    """Flag rows whose ts is more than ``delay_s`` before the greatest earlier ts in file order."""
+    order = ["_mtime", "_file", "_chunk"]
+    rows = rows.withColumn("_chunk", F.floor(F.col("_row") / F.lit(CHUNK_ROWS)))
+    chunks = rows.groupBy(*order).agg(F.max("ts").alias("_cmax"))
+    before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("_carry", F.max("_cmax").over(before))
+    within = Window.partitionBy("_file", "_chunk").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    flagged = rows.join(F.broadcast(chunks.select(*order, "_carry")), order).withColumn(
+        "_prev", F.greatest(F.max("ts").over(within), F.col("_carry"), F.lit(carry_max).cast("timestamp"))
+    )
+    late = F.coalesce(F.col("ts") < F.col("_prev") - F.expr(f"INTERVAL {delay_s} SECONDS"), F.lit(False))
+    return flagged.withColumn("_late", late)
+
+
+class OrderedRequests:
+    """Runs a file stream of requests and hands finalized kept rows to ``on_final(rows, batch_id)``."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, run_dir: str, drop_late: bool = True,
+                 delay_s: int = DELAY_S):
+        self.spark = spark
+        self.data_dir = data_dir
+        self.run_dir = run_dir
+        self.drop_late = drop_late
+        self.delay_s = delay_s
+        self.state = _path(run_dir, "state")
+        self.late_dir = _path(run_dir, "late")
+
+    def source(self) -> DataFrame:
+        stream = read_stream(self.spark, self.data_dir, "crawl_requests")
+        return stream.select(
+            "*",
+            F.col("_metadata.file_modification_time").alias("_mtime"),
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.row_index").alias("_row"),
+        )
+
+    def _carry_max(self, batch: int):
+        prev = read_batches(self.spark, _path(self.state, "max_ts"), before=batch)
+        if prev is None:
+            return None
+        return prev.agg(F.max("max_ts")).first()[0]
+
+    def handle(self, on_final: Callable[[DataFrame, int], None]):
+        def run(batch_df: DataFrame, batch_id: int) -> None:
+            carry = self._carry_max(batch_id)
+            if self.drop_late:
+                flagged = late_flags(batch_df, carry, self.delay_s).checkpoint()
+                write_batch(flagged.where("_late").drop("_chunk", "_carry", "_prev", "_late"), self.late_dir, batch_id)
+                kept = flagged.where(~F.col("_late"))
+            else:
+                kept = batch_df
+            first = Window.partitionBy("rid").orderBy("_mtime", "_file", "_row")
+            kept = kept.withColumn("_n", F.row_number().over(first)).where("_n = 1")
+            kept = kept.drop("_chunk", "_carry", "_prev", "_late", "_n", "_mtime", "_file", "_row")
+            seen = read_batches(self.spark, _path(self.state, "rids"), before=batch_id)
+            if seen is not None:
+                kept = kept.join(seen.select("rid"), "rid", "left_anti")
+            kept = kept.checkpoint()
+            write_batch(kept.select("rid", "ts"), _path(self.state, "rids"), batch_id)
+            new_max = batch_df.agg(F.max("ts")).first()[0]
+            top = max([t for t in (carry, new_max) if t is not None], default=None)
+            buffered = read_batch(self.spark, _path(self.state, "buffer"), batch_id - 1) if batch_id > 0 else None
+            pool = kept if buffered is None else buffered.drop("batch").unionByName(kept)
+            if top is None:
+                final, wait = pool.limit(0), pool
+            else:
+                horizon = F.lit(top).cast("timestamp") - F.expr(f"INTERVAL {self.delay_s} SECONDS")
+                final, wait = pool.where(F.col("ts") < horizon), pool.where(F.col("ts") >= horizon)
+            write_batch(wait, _path(self.state, "buffer"), batch_id)
+            on_final(final, batch_id)
+            write_batch(self.spark.createDataFrame([(top,)], "max_ts timestamp"), _path(self.state, "max_ts"), batch_id)
+
+        return run
+
+    def run(self, on_final: Callable[[DataFrame, int], None]) -> None:
+        """Process everything available now, then stop; progress is kept in the checkpoint."""
+        query = (
+            self.source().writeStream.foreachBatch(self.handle(on_final))
+            .option("checkpointLocation", _path(self.run_dir, "checkpoint"))
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+
+    def pending(self) -> DataFrame | None:
+        """Kept rows still waiting for the event-time horizon after the last batch."""
+        batches = read_batches(self.spark, _path(self.state, "buffer"))
+        if batches is None:
+            return None
+        last = batches.agg(F.max("batch")).first()[0]
+        return batches.where(F.col("batch") == last).drop("batch")
+
+    def late_rows(self) -> DataFrame | None:
+        return read_batches(self.spark, self.late_dir)
