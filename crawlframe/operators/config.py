@@ -76,7 +76,9 @@ def resolve_config(
         )
     )
     df = requests.join(s, "instance", "left")
-    h = F.col("headers")
+    p = prefix.lower()
+    # Look control headers up in the (small) map of control headers only.
+    h = F.map_filter(F.col("headers"), lambda k, v: F.lower(k).startswith(p))
     ua_type = control_value(h, "UA-Type", prefix)
     session_id = control_value(h, "Session-ID", prefix)
     sticky_ua = control_value(h, "Sticky-UA", prefix)

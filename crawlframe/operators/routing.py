@@ -19,6 +19,7 @@ from crawlframe.operators.freshness import dedupe_fresh
 from crawlframe.operators.identity import with_fingerprint
 from crawlframe.operators.rules import Rule, rule_status, winning_priority
 from crawlframe.operators.sessions import caller_user_agent
+from crawlframe.sizing import spread
 
 # Narrow request columns carried through routing.
 ROUTE_COLUMNS = (
@@ -35,7 +36,7 @@ ROUTED_COLUMNS = (
 
 def prepare_requests(requests: DataFrame, settings: DataFrame, use_proxy: bool, rules: list[Rule]) -> DataFrame:
     """Per-request work that needs no shuffle: URL, settings, GID and winning rule."""
-    df = with_urls(requests)
+    df = with_urls(spread(requests))
     df = resolve_config(df, settings, use_proxy)
     df = with_fingerprint(df)
     df = df.withColumn("caller_ua", caller_user_agent(F.coalesce(F.col("headers"), empty_headers())))

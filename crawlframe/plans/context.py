@@ -25,6 +25,8 @@ class Crawl:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = configure(spark)
         self.data_dir = data_dir
+        self._joined: DataFrame | None = None
+        self._routed: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -52,10 +54,25 @@ class Crawl:
         return prepare_requests(reqs, self.table("instance_settings"), self.use_proxy, rules)
 
     def joined(self, requests: DataFrame | None = None) -> DataFrame:
-        return attach_status(self.prepared(requests), self.table("crawl_responses"))
+        """Distinct requests with settings, GID, matched rule and response status, materialized once.
+
+        Routing reads this narrow frame several times (outcome branches,
+        hot-key detection); checkpointing it keeps the per-request work from
+        being recomputed and cuts the lineage.
+        """
+        if requests is None and self._joined is not None:
+            return self._joined
+        out = attach_status(self.prepared(requests), self.table("crawl_responses")).checkpoint()
+        if requests is None:
+            self._joined = out
+        return out
 
     def routed(self, requests: DataFrame | None = None, seeds: DataFrame | None = None) -> DataFrame:
         """The routed crawl: one row per distinct request with its outcome."""
+        if requests is None and seeds is None:
+            if self._routed is None:
+                self._routed = route_prepared(self.joined(), self.rules).checkpoint()
+            return self._routed
         return route_prepared(self.joined(requests), self.rules, seeds)
 
     def requests_before(self, cut: str) -> DataFrame:

@@ -28,3 +28,16 @@ def bounded_rows(df: DataFrame, limit: int) -> int | None:
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast for ``df`` only when its measured size is within ``limit`` rows."""
     return F.broadcast(df) if bounded_rows(df, limit) is not None else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan yields fewer splits than there are cores.
+
+    A table stored as a few large unsplittable files arrives as a few
+    partitions, which would run all per-row work in a few tasks. Large
+    inputs already arrive as many splits and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
