@@ -112,13 +112,36 @@ def success(code):
     return code is not None and (200 <= code <= 399 or code == 404)
 
 
-def route(data_dir):
+def kept_rows(rows, delay_s=600):
+    """Rows in stream order that are not late, first delivery of each rid only."""
+    top, seen, out = None, set(), []
+    for r in rows:
+        late = top is not None and (top - r["ts"]).total_seconds() > delay_s
+        top = r["ts"] if top is None else max(top, r["ts"])
+        if late or r["rid"] in seen:
+            continue
+        seen.add(r["rid"])
+        out.append(r)
+    return out
+
+
+def late_rids(rows, delay_s=600):
+    """Rids of rows (with repeats) that arrive more than ``delay_s`` behind the newest earlier row."""
+    top, out = None, []
+    for r in rows:
+        if top is not None and (top - r["ts"]).total_seconds() > delay_s:
+            out.append(r["rid"])
+        top = r["ts"] if top is None else max(top, r["ts"])
+    return sorted(out)
+
+
+def route(data_dir, requests=None):
     """Routed rows keyed by rid: outcome, served_by_rid, rule_priority, status_code, gid."""
     settings = {s["instance"]: s for s in load(data_dir, "instance_settings")}
     rules = sorted(load(data_dir, "intercept_rules"), key=lambda r: r["priority"])
     use_proxy = any(l["line"].strip() for l in load(data_dir, "proxy_lines"))
     reqs = {}
-    for r in load(data_dir, "crawl_requests"):
+    for r in (load(data_dir, "crawl_requests") if requests is None else requests):
         reqs[r["rid"]] = r
     resps = {}
     for r in load(data_dir, "crawl_responses"):
