@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions.status import is_success
+from crawlframe.sizing import broadcast_if_small
 
 COUNTERS = (
     "requests",
@@ -54,7 +55,8 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
 def dashboard_totals(settings: DataFrame, snapshots: DataFrame, routed: DataFrame) -> DataFrame:
     """Latest snapshot plus counters of routed rows strictly after it, per configured instance."""
     latest = latest_snapshots(snapshots)
-    after = routed.join(latest.select("instance", "snapshot_at"), "instance", "left").where(
+    # One row per instance: broadcast after a size check, so the routed rows are never shuffled by instance.
+    after = routed.join(broadcast_if_small(latest.select("instance", "snapshot_at")), "instance", "left").where(
         F.col("snapshot_at").isNull() | (F.col("ts") > F.col("snapshot_at"))
     )
     deltas = instance_counters(after)

@@ -133,16 +133,18 @@ def scan_partition(batches, passthrough: list[str]):
 def _segments(events: DataFrame, hot_limit: int, hot_min_rows: int, bucket_seconds: int) -> DataFrame:
     """Add ``seg_ts``/``seg_rid``: the latest reset point at or before each row of a hot key."""
     counts = events.where(~F.col("is_seed")).groupBy(*KEY).count()
+    hot_keys = (
+        counts.where(F.col("count") >= hot_min_rows).orderBy(F.desc("count")).limit(hot_limit).select(*KEY)
+    ).collect()
+    no_segment = {"seg_ts": F.lit(None).cast("long"), "seg_rid": F.lit(None).cast("string")}
+    if not hot_keys:
+        return events.withColumns(no_segment)
     hot = F.broadcast(
-        counts.where(F.col("count") >= hot_min_rows)
-        .orderBy(F.desc("count"))
-        .limit(hot_limit)
-        .select(*KEY, F.lit(True).alias("_hot"))
+        events.sparkSession.createDataFrame([tuple(r) for r in hot_keys], "instance string, gid string")
+        .withColumn("_hot", F.lit(True))
     )
     marked = events.join(hot, list(KEY), "left")
-    cold = marked.where(F.col("_hot").isNull()).drop("_hot").select(
-        "*", F.lit(None).cast("long").alias("seg_ts"), F.lit(None).cast("string").alias("seg_rid")
-    )
+    cold = marked.where(F.col("_hot").isNull()).drop("_hot").withColumns(no_segment)
     hot_rows = marked.where(F.col("_hot")).drop("_hot").withColumn(
         "_bucket", F.floor(F.col("ts_us") / F.lit(bucket_seconds * 1_000_000))
     )

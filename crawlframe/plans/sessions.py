@@ -75,17 +75,19 @@ def cookie_jars(spark: SparkSession, data_dir: str) -> DataFrame:
     return sess.cookie_jars(sess.cookie_writes(fetched), now)
 
 
+def cookies_of(crawl: Crawl) -> DataFrame:
+    return sess.attach_cookies(_with_responses(crawl, _sticky(attempts(crawl))))
+
+
 def attach_cookies(spark: SparkSession, data_dir: str) -> DataFrame:
-    crawl = Crawl(spark, data_dir)
-    rows = _with_responses(crawl, _sticky(attempts(crawl)))
-    return sess.attach_cookies(rows)
+    return cookies_of(Crawl(spark, data_dir))
 
 
 def outbound_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request sent for each fetch attempt; headers and bodies are joined back by rid last."""
     crawl = Crawl(spark, data_dir)
     rows = assigned(crawl)
-    cookies = attach_cookies(spark, data_dir)
+    cookies = cookies_of(crawl)
     wide = crawl.table("crawl_requests").select("rid", "headers", "body").dropDuplicates(["rid"])
     full = rows.select("rid", "method", "url", "force_ua", "user_agent").join(cookies, "rid", "left").join(wide, "rid")
     return outbound_of(full)

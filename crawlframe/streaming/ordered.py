@@ -117,6 +117,11 @@ class OrderedRequests:
             kept = kept.drop("_chunk", "_carry", "_prev", "_late", "_n", "_mtime", "_file", "_row")
             seen = read_batches(self.spark, _path(self.state, "rids"), before=batch_id)
             if seen is not None:
+                # A repeat that is not late shares its first copy's ts, which is at least
+                # (greatest ts so far - delay); older rids cannot be repeated any more.
+                if carry is not None:
+                    floor = F.lit(carry).cast("timestamp") - F.expr(f"INTERVAL {self.delay_s} SECONDS")
+                    seen = seen.where(F.col("ts") >= floor)
                 kept = kept.join(seen.select("rid"), "rid", "left_anti")
             kept = kept.checkpoint()
             write_batch(kept.select("rid", "ts"), _path(self.state, "rids"), batch_id)
