@@ -122,3 +122,49 @@ def strip_query_params(url_nofrag: Column, drop_prefix: str = "utm_") -> Column:
     kept = F.filter(F.transform(pairs, as_entry), lambda e: ~e["k"].startswith(drop_prefix))
     joined = F.array_join(F.transform(F.array_sort(kept), lambda e: F.concat(e["k"], F.lit("="), e["v"])), "&")
     return F.when(F.size(kept) > 0, F.concat(base, F.lit("?"), joined)).otherwise(base)
+
+
+def rewrite_query(url: Column, set_params: dict[str, str] | None = None, delete: tuple[str, ...] = (),
+                  delete_prefixes: tuple[str, ...] = ()) -> Column:
+    """Set or delete query parameters of a URL column; keys come out sorted by decoded key.
+
+    A key in ``set_params`` replaces every value of that key (an empty value
+    deletes it); keys in ``delete`` or starting with one of
+    ``delete_prefixes`` are removed. Scheme, host, path and fragment stay.
+    New values are percent-encoded; kept pairs keep their encoding.
+    """
+    set_params = dict(set_params or {})
+    hpos = F.instr(url, "#")
+    fragment = F.when(hpos > 0, F.substring(url, hpos, 1 << 30)).otherwise(F.lit(""))
+    head = F.when(hpos > 0, F.substring(url, 1, hpos - 1)).otherwise(url)
+    qpos = F.instr(head, "?")
+    base = F.when(qpos > 0, F.substring(head, 1, qpos - 1)).otherwise(head)
+    query = F.when(qpos > 0, F.substring(head, qpos + 1, 1 << 30)).otherwise(F.lit(""))
+    pairs = F.filter(F.split(query, "&", -1), lambda p: p != "")
+
+    def as_entry(p, i):
+        eq = F.instr(p, "=")
+        key = F.when(eq > 0, F.substring(p, 1, eq - 1)).otherwise(p)
+        value = F.when(eq > 0, F.substring(p, eq + 1, 1 << 30)).otherwise(F.lit(""))
+        return F.struct(
+            F.coalesce(F.try_url_decode(key), key).alias("dk"), i.alias("pos"), key.alias("k"), value.alias("v")
+        )
+
+    removed = list(delete) + list(set_params)
+
+    def keep(e):
+        cond = ~e["dk"].isin(*removed) if removed else F.lit(True)
+        for prefix in delete_prefixes:
+            cond = cond & ~e["dk"].startswith(prefix)
+        return cond
+
+    kept = F.filter(F.transform(pairs, as_entry), keep)
+    added = [
+        F.struct(F.lit(k).alias("dk"), F.lit(1 << 30).alias("pos"), F.url_encode(F.lit(k)).alias("k"),
+                 F.url_encode(F.lit(v)).alias("v"))
+        for k, v in sorted(set_params.items()) if v != ""
+    ]
+    entries = F.concat(kept, F.array(*added)) if added else kept
+    joined = F.array_join(F.transform(F.array_sort(entries), lambda e: F.concat(e["k"], F.lit("="), e["v"])), "&")
+    rebuilt = F.when(F.size(entries) > 0, F.concat(base, F.lit("?"), joined)).otherwise(base)
+    return F.concat(rebuilt, fragment)

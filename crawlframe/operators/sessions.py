@@ -145,7 +145,7 @@ def parsed_cookies(headers: Column, set_at: Column) -> Column:
         max_age_text = _attribute(cookie, "Max-Age")
         max_age = F.when(max_age_text.rlike(r"^-?[0-9]+$"), max_age_text.try_cast("long"))
         expires = F.when(
-            max_age.isNotNull(), F.timestamp_seconds(F.unix_seconds(set_at) + max_age)
+            max_age.isNotNull(), F.timestamp_micros(F.unix_micros(set_at) + max_age * F.lit(1_000_000))
         ).otherwise(http_date(F.nullif(_attribute(cookie, "Expires"), F.lit(""))))
         return F.struct(
             i.cast("int").alias("pos"), name.alias("name"), value.alias("value"),

@@ -191,6 +191,22 @@ def outcome_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.outcome_by_host(_log(spark, data_dir))
 
 
+OUTCOME_BY_HOST_SQL = r"""
+WITH h AS (
+  SELECT *, CASE WHEN regexp_matches(url, '^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$')
+                  AND NOT regexp_matches(url, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')
+             THEN lower(regexp_extract(regexp_extract(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1),
+                                                      '^(?:.*@)?(.*)$', 1), '^(\[[^\]]*\]|[^:]*)', 1))
+             ELSE '' END AS host
+  FROM legacy_log)
+SELECT host, count(*) AS requests,
+       count(*) FILTER (WHERE status_code IS NOT NULL AND NOT (status_code BETWEEN 200 AND 399 OR status_code = 404)) AS failures,
+       count(*) FILTER (WHERE status_code IS NULL) AS no_response, count(*) FILTER (WHERE cache_hit) AS hits,
+       coalesce(sum(content_length) FILTER (WHERE content_length > 0), 0) AS bytes, count(DISTINCT gid) AS gids
+FROM h GROUP BY host
+"""
+
+
 def outcome_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.outcome_by_session(_log(spark, data_dir))
 
