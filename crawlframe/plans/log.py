@@ -187,6 +187,26 @@ def url_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.url_dimension(_log(spark, data_dir))
 
 
+URL_DIMENSION_SQL = r"""
+WITH u AS (SELECT url, count(*) AS requests FROM legacy_log GROUP BY url),
+p AS (SELECT url, requests,
+        regexp_matches(url, '^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$')
+          AND NOT regexp_matches(url, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)') AS ok,
+        regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1) AS auth,
+        regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*(.*)$', 1) AS rel,
+        url_decode(replace(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*([^?#]*)', 1), '+', '%2B')) AS path
+      FROM u)
+SELECT url,
+  CASE WHEN ok THEN regexp_extract(regexp_extract(auth, '^(?:.*@)?(.*)$', 1), '^(\[[^\]]*\]|[^:]*)', 1) ELSE '' END AS host,
+  CASE WHEN ok THEN rel ELSE '' END AS relative,
+  CASE WHEN NOT ok THEN '' WHEN path = '' THEN '.' WHEN regexp_replace(path, '/+$', '') = '' THEN '/'
+       ELSE regexp_extract(regexp_replace(path, '/+$', ''), '[^/]*$') END AS basepath,
+  CASE WHEN NOT ok THEN '' WHEN regexp_extract(rel, '[^/]*$') = '' THEN '/' ELSE regexp_extract(rel, '[^/]*$') END AS last_segment,
+  requests
+FROM p
+"""
+
+
 def outcome_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.outcome_by_host(_log(spark, data_dir))
 

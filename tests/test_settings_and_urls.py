@@ -58,3 +58,24 @@ def test_audit_and_hosts_match_sql(spark, request, folder):
     con = duck(data_dir)
     assert_same(jobs.control_header_audit_job(spark, data_dir), con, jobs.CONTROL_HEADER_AUDIT_SQL)
     assert_same(log_jobs.outcome_by_host(spark, data_dir), con, log_jobs.OUTCOME_BY_HOST_SQL)
+
+
+def more_sql():
+    from crawlframe.plans import cache as cache_jobs
+    from crawlframe.plans import requests as req_jobs
+
+    return [
+        (cache_jobs.attach_responses, cache_jobs.ATTACH_RESPONSES_SQL),
+        (cache_jobs.rule_hit_counts, cache_jobs.RULE_HIT_COUNTS_SQL),
+        (jobs.intercept_requests_job, jobs.INTERCEPT_REQUESTS_SQL),
+        (req_jobs.ingest_counter_snapshots, req_jobs.INGEST_COUNTER_SNAPSHOTS_SQL),
+        (log_jobs.url_dimension, log_jobs.URL_DIMENSION_SQL),
+    ]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("index", range(5))
+def test_more_jobs_match_sql(spark, request, folder, index):
+    data_dir = request.getfixturevalue(folder)
+    job, sql = more_sql()[index]
+    assert_same(job(spark, data_dir), duck(data_dir), sql)
