@@ -18,7 +18,6 @@ from crawlframe.operators.cache import ASSUMED_STATUS
 from crawlframe.operators.freshness import dedupe_fresh
 
 PASS = ("rid", "instance", "gid", "ts", "max_age_s", "serve_failures", "cache_enabled", "has_response", "response_status")
-OUT = "rid string, instance string, gid string, round int, outcome string, served_by_rid string, status_code int"
 
 
 def crawl_in_rounds(requests: DataFrame, max_rounds: int = 50) -> DataFrame:
@@ -31,7 +30,7 @@ def crawl_in_rounds(requests: DataFrame, max_rounds: int = 50) -> DataFrame:
             {"has_response": F.lit(True), "status_code": F.lit(ASSUMED_STATUS)}
         )
         planned = dedupe_fresh(
-            cached.withColumn("real_has_response", F.col("has_response")), seeds=store,
+            cached, seeds=store,
             passthrough=["rid", "instance", "gid", "ts", "serve_failures", "response_status"],
         )
         truth = remaining.select("rid", F.col("has_response").alias("got"), F.col("response_status").alias("real"))

@@ -76,6 +76,7 @@ def route_prepared(joined: DataFrame, rules: list[Rule], seeds: DataFrame | None
         F.col("matched_priority").alias("rule_priority"),
         rule_status(rules, F.col("matched_priority")).alias("status_code"),
         F.lit(None).cast("string").alias("reason"),
+        F.lit(None).cast("timestamp").alias("served_at"),
     )
     passed = joined.where(~intercepted)
     uncached = passed.where(~F.col("cache_enabled")).select(
@@ -85,6 +86,7 @@ def route_prepared(joined: DataFrame, rules: list[Rule], seeds: DataFrame | None
         F.lit(None).cast("int").alias("rule_priority"),
         F.col("response_status").alias("status_code"),
         F.lit(None).cast("string").alias("reason"),
+        F.when(F.col("has_response"), F.col("ts")).alias("served_at"),
     )
     cached_in = passed.where(F.col("cache_enabled")).withColumn("status_code", F.col("response_status"))
     if seeds is not None:
@@ -99,6 +101,9 @@ def route_prepared(joined: DataFrame, rules: list[Rule], seeds: DataFrame | None
         F.lit(None).cast("int").alias("rule_priority"),
         F.col("served_status").alias("status_code"),
         "reason",
+        F.when(F.col("decision") == "hit", F.col("anchor_ts"))
+        .when(F.col("decision") == "fetched", F.col("ts"))
+        .alias("served_at"),
     )
     return stubbed.unionByName(uncached).unionByName(cached)
 
