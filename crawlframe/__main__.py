@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
         job = getattr(MODULES.get(module), func, None)
         if job is None:
             parser.error(f"unknown query {args.name!r}")
-        job(spark, args.data).write.mode("overwrite").parquet(posixpath.join(args.out, func))
+        job(spark, args.data).write.mode("errorifexists").parquet(posixpath.join(args.out, func))
     else:
         parser.error(f"unknown job {args.job!r}")
 

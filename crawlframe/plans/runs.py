@@ -25,6 +25,7 @@ from crawlframe.sources.sinks import (
     snapshot_pointer,
     write_json_lines,
     write_lines,
+    write_once,
     write_snapshot,
 )
 from crawlframe.sources.snapshots import bad_snapshot_times, ingest_snapshots
@@ -73,8 +74,8 @@ def run_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 def run_snapshot_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Parsed counter snapshots and a report of rows whose times do not parse."""
     raw = Crawl(spark, data_dir).table("instance_snapshots").dropDuplicates()
-    ingest_snapshots(raw).write.mode("overwrite").parquet(posixpath.join(out_dir, "snapshots"))
-    bad_snapshot_times(raw).write.mode("overwrite").parquet(posixpath.join(out_dir, "bad_snapshot_times"))
+    write_once(ingest_snapshots(raw), posixpath.join(out_dir, "snapshots"))
+    write_once(bad_snapshot_times(raw), posixpath.join(out_dir, "bad_snapshot_times"))
 
 
 def run_fetch_list(spark: SparkSession, data_dir: str, out_dir: str, cut: str) -> None:
@@ -86,15 +87,13 @@ def run_fetch_list(spark: SparkSession, data_dir: str, out_dir: str, cut: str) -
     later = crawl.prepared(crawl.requests_from(cut)).dropDuplicates(["rid"])
     batch = later.where(~(F.col("interceptions_enabled") & F.col("matched_priority").isNotNull()))
     planned = cache_ops.plan_fetches(batch, store) if store is not None else batch
-    planned.select("rid", "instance", "ts", "gid", "method", "url").write.mode("overwrite").parquet(
-        posixpath.join(out_dir, "fetch_list")
-    )
+    write_once(planned.select("rid", "instance", "ts", "gid", "method", "url"), posixpath.join(out_dir, "fetch_list"))
 
 
 def run_export(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     crawl = Crawl(spark, data_dir)
     exported = reports.export_content(crawl.routed(), crawl.table("crawl_responses"))
-    exported.write.mode("overwrite").parquet(posixpath.join(out_dir, "export"))
+    write_once(exported, posixpath.join(out_dir, "export"))
 
 
 def run_page_records(spark: SparkSession, data_dir: str, out_dir: str) -> None:

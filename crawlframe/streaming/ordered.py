@@ -24,6 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crawlframe.sources.sinks import write_once
 from crawlframe.sources.tables import read_stream
 
 DELAY_S = 600
@@ -53,11 +54,8 @@ def read_batch(spark: SparkSession, folder: str, batch: int) -> DataFrame | None
 
 
 def write_batch(df: DataFrame, folder: str, batch: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one batch's output; a replay of the batch overwrites the same folder."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(_path(folder, f"batch={batch}"))
+    """Write one batch's output once; a replayed batch finds it committed and adds nothing."""
+    write_once(df, _path(folder, f"batch={batch}"), partition_by=partition_by)
 
 
 def late_flags(rows: DataFrame, carry_max, delay_s: int = DELAY_S) -> DataFrame:
