@@ -86,15 +86,6 @@ def normalise_headers(headers: Column) -> Column:
     return merge_names(headers, canonical_name)
 
 
-def drop_names(headers: Column, predicate) -> Column:
-    """Remove every header whose name satisfies ``predicate(lower_name)``."""
-    return F.map_filter(F.coalesce(headers, empty_headers()), lambda k, v: ~predicate(F.lower(k)))
-
-
-def is_control_name(lname: Column, prefix: str = CONTROL_PREFIX) -> Column:
-    return lname.startswith(prefix.lower())
-
-
 def header_lines(headers: Column) -> Column:
     """Sorted ``name:v1,v2`` lines, one per lower-cased name, merging names equal in lower case."""
     merged = merge_names(headers, F.lower)

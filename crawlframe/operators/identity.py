@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.functions.headers import CONTROL_PREFIX, KNOWN_SUFFIXES, drop_names, header_lines
+from crawlframe.functions.headers import CONTROL_PREFIX, KNOWN_SUFFIXES, header_lines
 from crawlframe.functions.urls import host_key
 
 EMPTY_BODY = bytearray(b"")

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions.picks import pick_slot
-from crawlframe.functions.urls import host_key
 from crawlframe.shipping import ship_by_value
 from crawlframe.sizing import broadcast_if_small
 

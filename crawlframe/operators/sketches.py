@@ -21,7 +21,15 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_by(df: DataFrame, key: str, value: str) -> DataFrame:
-    return df.groupBy(key).agg(F.approx_count_distinct(value, DISTINCT_RSD).alias("approx_urls"))
+    """Exact row count and sketched distinct ``value`` count per ``key``.
+
+    Drop repeated rows first: the sketch is then the only per-key state,
+    and partial sketches are merged after the map side.
+    """
+    return df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.approx_count_distinct(value, DISTINCT_RSD).alias("approx_urls"),
+    )
 
 
 def latency_quantiles(df: DataFrame, key: str, value: str, quantiles=(0.5, 0.9, 0.99)) -> DataFrame:
