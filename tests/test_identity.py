@@ -97,6 +97,7 @@ def test_lowest_priority_wins_and_validation(spark):
                                "url string, method string")
     got = [r[0] for r in df.select(winning_priority(compiled, F.col("url"), F.col("method"))).collect()]
     assert got == [10, 20, 30, None]
+    # Made-up broken rules for the test.
     bad = rules_df(spark, [(1, "x", "(unclosed", None, False, 200, {}, b""),
                            (2, "y", "ok", None, False, 200, {}, b""), (2, "z", "ok", ["FETCH"], False, 200, {}, b""),
                            (3, "w", "ok", ["get", "Post"], False, 200, {}, b"")])
@@ -108,6 +109,7 @@ def test_lowest_priority_wins_and_validation(spark):
 
 
 def test_outbound_headers(spark):
+    # Made-up request and cookie for the test.
     df = spark.createDataFrame(
         [("a", "POST", "https://h/", {"X-Ctl-Foo": ["1"], "x-ctl-bar": ["2"], "Proxy-Connection": ["k"],
                                      "accept": ["a", "b"], "Cookie": ["c=1"]}, b"body", True, "UA/1", "s=2")],

@@ -105,6 +105,7 @@ def test_size_text_ladder(spark):
 
 
 def test_decode_tolerates_bad_json(spark):
+    # Made up for the test: truncated JSON blobs and a proxy URL with an invented password.
     df = spark.createDataFrame(
         [("a", 1, None, "{bad", "null", None, "[1"), ("b", 2, '{"X": ["1"]}', '{"UaType": "mobile"}',
           '{"ProxyURL": "http://u:pw@p.example:8080", "CreatedAt": "2026-02-21T12:17:39Z"}', None, '["gzip"]')],

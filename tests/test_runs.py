@@ -33,6 +33,7 @@ def test_bad_rules_stop_before_requests(spark, sf001, tmp_path):
     for name in os.listdir(sf001):
         if name != "intercept_rules.parquet":
             os.symlink(os.path.join(sf001, name), data / name)
+    # A made-up broken rule for the test.
     spark.createDataFrame(
         [(1, "broken", "(unclosed", None, False, 403, {}, b"")],
         "priority int, name string, url_regex string, methods array<string>, negate boolean, status_code int, "

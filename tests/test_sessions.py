@@ -14,6 +14,7 @@ ATTEMPTS = ("rid string, instance string, session_id string, url_host string, ts
 
 
 def test_cookie_set_then_deleted(spark):
+    # Made-up cookies for the test.
     rows = [
         ("r1", "i", "s", "h", T0, "fetched", {"Set-Cookie": ["a=1; Path=/"]}),
         ("r2", "i", "s", "h", T0 + dt.timedelta(seconds=1), "fetched", {"set-cookie": ["a=; Max-Age=0"]}),
@@ -25,6 +26,7 @@ def test_cookie_set_then_deleted(spark):
 
 
 def test_cookie_jar_last_write_and_expiry(spark):
+    # Made-up cookies for the test.
     rows = [
         ("r1", "i", "s", "h", T0, "fetched", {"Set-Cookie": ["a=1", "b=2; Max-Age=10", "c=3; Expires=Wed, 01 Jan 2031 00:00:00 GMT"]}),
         ("r2", "i", "s", "h", T0 + dt.timedelta(seconds=5), "fetched", {"Set-Cookie": ["a=9", "d=4; Max-Age=0"]}),
