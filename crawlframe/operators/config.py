@@ -46,11 +46,6 @@ def freshness_seconds(value: Column) -> Column:
     )
 
 
-def usable_pool(proxy_pool: DataFrame) -> bool:
-    """Whether the proxy pool has at least one usable line (reads at most one row)."""
-    return len(proxy_pool.limit(1).collect()) > 0
-
-
 def with_urls(requests: DataFrame) -> DataFrame:
     url = rebuilt_url(F.col("scheme"), F.col("host"), F.col("target"), F.col("via_connect"))
     return requests.withColumn("url", url).withColumn("url_nofrag", strip_fragment(F.col("url")))

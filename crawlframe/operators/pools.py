@@ -25,19 +25,24 @@ def trim_line(line):
 def proxy_pool(proxy_lines: DataFrame, require_non_empty: bool = True) -> DataFrame:
     """Numbered proxy pool: trimmed non-blank lines in ``line_no`` order, repeats kept, slots from 0.
 
-    The pool is configuration and is broadcast to every task, so its size
-    is checked first; an empty pool fails when ``require_non_empty``.
+    The pool is configuration broadcast to every task, so it is read once
+    with a size bound and rebuilt as a small local table; an empty pool
+    fails when ``require_non_empty``.
     """
-    lines = proxy_lines.select("line_no", trim_line(F.col("line")).alias("proxy_url")).where(
-        F.col("proxy_url") != ""
+    lines = (
+        proxy_lines.select("line_no", trim_line(F.col("line")).alias("proxy_url"))
+        .where(F.col("proxy_url") != "")
+        .orderBy("line_no")
+        .limit(BROADCAST_ROW_LIMIT + 1)
+        .collect()
     )
-    n = bounded_rows(lines, BROADCAST_ROW_LIMIT)
-    if n is None:
+    if len(lines) > BROADCAST_ROW_LIMIT:
         raise PoolTooLargeError(f"proxy pool has more than {BROADCAST_ROW_LIMIT} lines")
-    if n == 0 and require_non_empty:
+    if not lines and require_non_empty:
         raise EmptyPoolError("the proxy list has no usable line")
-    numbered = lines.select(
-        (F.row_number().over(Window.orderBy("line_no")) - 1).cast("int").alias("slot"), "proxy_url"
+    spark = proxy_lines.sparkSession
+    numbered = spark.createDataFrame(
+        [(i, r["proxy_url"]) for i, r in enumerate(lines)], "slot int, proxy_url string"
     )
     return numbered.withColumn("proxy_host", url_proxy_host(F.col("proxy_url")))
 

@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlframe.sizing import bounded_rows
 
 # HTTP methods a rule may name.
 KNOWN_METHODS = ("GET", "HEAD", "POST", "PUT", "PATCH", "DELETE", "OPTIONS", "CONNECT", "TRACE")
@@ -65,25 +64,28 @@ def validate_rules(rules: DataFrame) -> DataFrame:
 
 
 def load_rules(rules: DataFrame) -> list[Rule]:
-    """Validate the rule table and bring it to the driver for compilation.
+    """Validate the rule table and bring it to the driver for compilation, in one bounded read.
 
-    Raises ``InvalidRulesError`` if any rule has an error, so routing jobs
-    stop before reading requests.
+    Raises ``InvalidRulesError`` if the table is larger than ``MAX_RULES`` or
+    any rule has an error, so routing jobs stop before reading requests.
     """
-    if bounded_rows(rules, MAX_RULES) is None:
+    checked = validate_rules(rules).select("priority", "name", "error")
+    rows = (
+        rules.select(
+            "priority", "name", "url_regex",
+            F.array_sort(F.array_distinct(F.transform("methods", F.upper))).alias("methods"),
+            F.coalesce("negate", F.lit(False)).alias("negate"), "status_code",
+        )
+        .join(checked, ["priority", "name"], "left")
+        .limit(MAX_RULES + 1)
+        .collect()
+    )
+    if len(rows) > MAX_RULES:
         raise InvalidRulesError(f"more than {MAX_RULES} rules")
-    checked = validate_rules(rules).where(F.col("error").isNotNull()).collect()
-    if checked:
-        detail = ", ".join(f"{r['priority']}/{r['name']}: {r['error']}" for r in checked)
+    bad = [r for r in rows if r["error"] is not None]
+    if bad:
+        detail = ", ".join(f"{r['priority']}/{r['name']}: {r['error']}" for r in bad)
         raise InvalidRulesError(f"invalid intercept rules: {detail}")
-    rows = rules.select(
-        "priority",
-        "name",
-        "url_regex",
-        F.array_sort(F.array_distinct(F.transform("methods", F.upper))).alias("methods"),
-        F.coalesce("negate", F.lit(False)).alias("negate"),
-        "status_code",
-    ).collect()
     out = [
         Rule(r["priority"], r["name"], r["url_regex"], None if r["methods"] is None else tuple(r["methods"]),
              bool(r["negate"]), r["status_code"])

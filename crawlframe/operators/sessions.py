@@ -27,7 +27,7 @@ def _session_key(col_session: Column, enabled: Column) -> Column:
     return F.when(col_session.isNotNull() & enabled, col_session).otherwise(F.col("rid"))
 
 
-def assign_proxy(fetches: DataFrame, known_sessions: DataFrame, pool: DataFrame) -> DataFrame:
+def assign_proxy(fetches: DataFrame, known_sessions: DataFrame, pool: DataFrame, pool_size: int | None = None) -> DataFrame:
     """Add ``proxy_url``: the known session's proxy, else a reproducible pick from the pool.
 
     ``fetches`` needs ``rid, instance, session_id, sessions_enabled, use_proxy``.
@@ -39,7 +39,7 @@ def assign_proxy(fetches: DataFrame, known_sessions: DataFrame, pool: DataFrame)
         )
     )
     sized = F.broadcast(pool.select("slot", F.col("proxy_url").alias("_pool_proxy")))
-    n = pool.count()
+    n = pool.count() if pool_size is None else pool_size
     key = _session_key(F.col("session_id"), F.col("sessions_enabled"))
     df = fetches.join(known, ["instance", "session_id"], "left")
     if n == 0:

@@ -7,7 +7,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.operators.config import usable_pool
 from crawlframe.operators.pools import agent_pool, proxy_pool
 from crawlframe.operators.routing import attach_status, prepare_requests, route_prepared
 from crawlframe.operators.rules import Rule, load_rules
@@ -39,9 +38,13 @@ class Crawl:
     def proxies(self) -> DataFrame:
         return proxy_pool(self.table("proxy_lines"), require_non_empty=False)
 
+    @cached_property
+    def pool_size(self) -> int:
+        return self.proxies.count()
+
     @cached_property
     def use_proxy(self) -> bool:
-        return usable_pool(self.proxies)
+        return self.pool_size > 0
 
     @cached_property
     def agents(self) -> DataFrame:

@@ -22,7 +22,7 @@ def attempts(crawl: Crawl, routed: DataFrame | None = None) -> DataFrame:
 def assigned(crawl: Crawl, routed: DataFrame | None = None) -> DataFrame:
     """Fetch attempts with their proxy and user agent."""
     known = crawl.table("known_sessions")
-    rows = sess.assign_proxy(attempts(crawl, routed), known, crawl.proxies)
+    rows = sess.assign_proxy(attempts(crawl, routed), known, crawl.proxies, crawl.pool_size)
     return sess.assign_user_agent(rows, known, crawl.agents)
 
 
@@ -33,7 +33,9 @@ def load_proxy_pool(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
     crawl = Crawl(spark, data_dir)
-    return sess.assign_proxy(attempts(crawl), crawl.table("known_sessions"), crawl.proxies).select("rid", "proxy_url")
+    return sess.assign_proxy(
+        attempts(crawl), crawl.table("known_sessions"), crawl.proxies, crawl.pool_size
+    ).select("rid", "proxy_url")
 
 
 def assign_user_agent(spark: SparkSession, data_dir: str) -> DataFrame:
