@@ -176,6 +176,37 @@ def log_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return lq.log_listing(_log(spark, data_dir))
 
 
+LOG_LISTING_SQL = r"""
+WITH p AS (
+  SELECT *,
+    regexp_matches(url, '^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$') AS m,
+    regexp_matches(url, '^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$')
+      AND NOT regexp_matches(url, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)') AS ok,
+    regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*(.*)$', 1) AS rel,
+    regexp_extract(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1), '^(?:.*@)?(.*)$', 1) AS hostport,
+    CASE WHEN content_length >= 1000000000000000000 THEN 6 WHEN content_length >= 1000000000000000 THEN 5
+         WHEN content_length >= 1000000000000 THEN 4 WHEN content_length >= 1000000000 THEN 3
+         WHEN content_length >= 1000000 THEN 2 WHEN content_length >= 1000 THEN 1 ELSE 0 END AS e
+  FROM legacy_log),
+q AS (
+  SELECT *,
+    CASE WHEN NOT ok THEN '' WHEN regexp_extract(rel, '[^/]*$') = '' THEN '/' ELSE regexp_extract(rel, '[^/]*$') END AS seg,
+    CASE WHEN e > 0 THEN (content_length::HUGEINT + (10::HUGEINT ** (3 * e - 2))::HUGEINT // 2)
+                         // (10::HUGEINT ** (3 * e - 2))::HUGEINT END AS h
+  FROM p)
+SELECT rid, status_code, method,
+  substring(CASE WHEN seg IN ('/', '') THEN CASE WHEN m THEN hostport ELSE '' END ELSE seg END, 1, 120) AS name,
+  substring(regexp_extract(gid, '-([A-Za-z0-9]+)$', 1), 1, 5) AS short_gid,
+  session_id,
+  CASE WHEN cache_hit THEN 'HIT' ELSE 'MISS' END AS cache_tag,
+  CASE WHEN content_length IS NULL THEN '' WHEN e = 0 THEN content_length::VARCHAR || ' B'
+       ELSE (h // 100)::VARCHAR || '.' || lpad((h % 100)::VARCHAR, 2, '0') || ' '
+            || ['kB', 'MB', 'GB', 'TB', 'PB', 'EB'][e] END AS size_text,
+  strftime(make_timestamp(ts_ns // 1000), '%Y-%m-%d %H:%M:%S') AS time_text
+FROM q
+"""
+
+
 def browse_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of failed GET rows as listing lines, newest first."""
     log = lq.filter_log(_log(spark, data_dir), method="GET", code="!200")
@@ -183,6 +214,46 @@ def browse_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return page.select("position", *lq.listing_columns(), "older_cursor")
 
 
+BROWSE_REQUEST_LOG_SQL = r"""
+WITH page AS (
+WITH p0 AS (
+  SELECT *,
+    regexp_matches(url, '^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$') AS m,
+    regexp_matches(url, '^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$')
+      AND NOT regexp_matches(url, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)') AS ok,
+    regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*(.*)$', 1) AS rel,
+    regexp_extract(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1), '^(?:.*@)?(.*)$', 1) AS hostport,
+    CASE WHEN content_length >= 1000000000000000000 THEN 6 WHEN content_length >= 1000000000000000 THEN 5
+         WHEN content_length >= 1000000000000 THEN 4 WHEN content_length >= 1000000000 THEN 3
+         WHEN content_length >= 1000000 THEN 2 WHEN content_length >= 1000 THEN 1 ELSE 0 END AS e
+  FROM legacy_log WHERE method = 'GET' AND status_code <> 200),
+q AS (
+  SELECT *,
+    CASE WHEN NOT ok THEN '' WHEN regexp_extract(rel, '[^/]*$') = '' THEN '/' ELSE regexp_extract(rel, '[^/]*$') END AS seg,
+    CASE WHEN e > 0 THEN (content_length::HUGEINT + (10::HUGEINT ** (3 * e - 2))::HUGEINT // 2)
+                         // (10::HUGEINT ** (3 * e - 2))::HUGEINT END AS h
+  FROM p0)
+SELECT rid, status_code, method,
+  substring(CASE WHEN seg IN ('/', '') THEN CASE WHEN m THEN hostport ELSE '' END ELSE seg END, 1, 120) AS name,
+  substring(regexp_extract(gid, '-([A-Za-z0-9]+)$', 1), 1, 5) AS short_gid,
+  session_id,
+  CASE WHEN cache_hit THEN 'HIT' ELSE 'MISS' END AS cache_tag,
+  CASE WHEN content_length IS NULL THEN '' WHEN e = 0 THEN content_length::VARCHAR || ' B'
+       ELSE (h // 100)::VARCHAR || '.' || lpad((h % 100)::VARCHAR, 2, '0') || ' '
+            || ['kB', 'MB', 'GB', 'TB', 'PB', 'EB'][e] END AS size_text,
+  strftime(make_timestamp(ts_ns // 1000), '%Y-%m-%d %H:%M:%S') AS time_text,
+  row_number() OVER (ORDER BY rid DESC) AS position,
+  count(*) OVER () AS matching
+FROM q
+QUALIFY position <= 100
+)
+SELECT CAST(position AS INTEGER) AS position, rid, status_code, method, name, short_gid, session_id, cache_tag,
+       size_text, time_text,
+       CASE WHEN matching > 100 THEN (SELECT rid FROM page WHERE position = 100) END AS older_cursor
+FROM page
+"""
+
+
 def url_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.url_dimension(_log(spark, data_dir))
 
@@ -290,6 +361,18 @@ FROM legacy_log GROUP BY instance, gid
 """
 
 
+PROXY_HEALTH_REPORT_SQL = r"""
+WITH d AS (SELECT *, trim(try(json_extract_string(session, '$.ProxyURL'))) AS u FROM legacy_log),
+h AS (SELECT *, CASE WHEN (regexp_matches(u, '^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$')
+          AND NOT regexp_matches(u, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')) THEN regexp_extract(regexp_extract(regexp_extract(u, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1), '^(?:.*@)?(.*)$', 1), '^(\[[^\]]*\]|[^:]*)', 1) ELSE '' END AS proxy_host FROM d
+      WHERE u IS NOT NULL)
+SELECT proxy_host, count(*) AS requests,
+       count(*) FILTER (WHERE status_code IS NOT NULL AND NOT (status_code BETWEEN 200 AND 399 OR status_code = 404)) AS failures,
+       count(*) FILTER (WHERE status_code IS NULL) AS no_response, count(DISTINCT session_id) AS sessions
+FROM h WHERE proxy_host <> '' GROUP BY proxy_host
+"""
+
+
 def proxy_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = lq.decode_log(_log(spark, data_dir), ["proxy_host"])
     return triage.proxy_health(decoded)

@@ -31,6 +31,15 @@ def load_proxy_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     return proxy_pool(crawl.table("proxy_lines"), require_non_empty=True)
 
 
+LOAD_PROXY_POOL_SQL = r"""
+WITH t AS (SELECT line_no, regexp_replace(line, '^\s+|\s+$', '', 'g') AS u FROM proxy_lines)
+SELECT CAST(row_number() OVER (ORDER BY line_no) - 1 AS INTEGER) AS slot, u AS proxy_url,
+       CASE WHEN (regexp_matches(u, '^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$')
+          AND NOT regexp_matches(u, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')) THEN nullif(regexp_extract(regexp_extract(regexp_extract(u, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1), '^(?:.*@)?(.*)$', 1), '^(\[[^\]]*\]|[^:]*)', 1), '') END AS proxy_host
+FROM t WHERE u <> ''
+"""
+
+
 def assign_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
     crawl = Crawl(spark, data_dir)
     return sess.assign_proxy(

@@ -63,6 +63,7 @@ def test_audit_and_hosts_match_sql(spark, request, folder):
 def more_sql():
     from crawlframe.plans import cache as cache_jobs
     from crawlframe.plans import requests as req_jobs
+    from crawlframe.plans import sessions as session_jobs
 
     return [
         (cache_jobs.attach_responses, cache_jobs.ATTACH_RESPONSES_SQL),
@@ -70,11 +71,15 @@ def more_sql():
         (jobs.intercept_requests_job, jobs.INTERCEPT_REQUESTS_SQL),
         (req_jobs.ingest_counter_snapshots, req_jobs.INGEST_COUNTER_SNAPSHOTS_SQL),
         (log_jobs.url_dimension, log_jobs.URL_DIMENSION_SQL),
+        (log_jobs.log_listing, log_jobs.LOG_LISTING_SQL),
+        (log_jobs.browse_request_log, log_jobs.BROWSE_REQUEST_LOG_SQL),
+        (log_jobs.proxy_health_report, log_jobs.PROXY_HEALTH_REPORT_SQL),
+        (session_jobs.load_proxy_pool, session_jobs.LOAD_PROXY_POOL_SQL),
     ]
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-@pytest.mark.parametrize("index", range(5))
+@pytest.mark.parametrize("index", range(9))
 def test_more_jobs_match_sql(spark, request, folder, index):
     data_dir = request.getfixturevalue(folder)
     job, sql = more_sql()[index]
