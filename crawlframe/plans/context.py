@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crawlframe.operators.pools import agent_pool, proxy_pool
 from crawlframe.operators.routing import attach_status, prepare_requests, route_prepared
 from crawlframe.operators.rules import Rule, load_rules
-from crawlframe.session import configure
+from crawlframe.session import configure, ensure_checkpoint_dir
 from crawlframe.sources.tables import read_table
 
 
@@ -23,6 +23,7 @@ class Crawl:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = configure(spark)
+        ensure_checkpoint_dir(self.spark)
         self.data_dir = data_dir
         self._joined: DataFrame | None = None
         self._routed: DataFrame | None = None
