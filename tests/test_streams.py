@@ -103,3 +103,51 @@ def test_late_rows_reported(spark, tmp_path):
     pending = [r["rid"] for r in ordered.pending().collect()]
     assert sorted(finals + pending) == ["r1", "r2", "r4"]
     assert [r["rid"] for r in ordered.late_rows().collect()] == ["r3"]
+
+
+def kept_folder(src, dst):
+    """A copy of ``src`` whose requests are exactly the rows a stream keeps."""
+    os.makedirs(dst)
+    for name in os.listdir(src):
+        if name != "crawl_requests.parquet":
+            os.symlink(os.path.join(src, name), os.path.join(dst, name))
+    table = pq.read_table(os.path.join(src, "crawl_requests.parquet"))
+    keep = {r["rid"] for r in kept_rows(table.to_pylist())}
+    mask = pa.array([rid in keep for rid in table.column("rid").to_pylist()])
+    pq.write_table(table.filter(mask), os.path.join(dst, "crawl_requests.parquet"))
+
+
+def rows_of(df, cols):
+    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+
+
+def test_stream_jobs_equal_batch_jobs_over_kept_rows(spark, sf001, tmp_path):
+    from crawlframe.plans import cache as cache_jobs
+    from crawlframe.plans import requests as req_jobs
+    from crawlframe.plans import sessions as session_jobs
+    from crawlframe.streaming import jobs as stream_jobs
+
+    kept = str(tmp_path / "kept")
+    kept_folder(sf001, kept)
+    log_cols = ["rid", "instance", "date", "ts", "gid", "cache_hit", "session_id", "status_code"]
+    assert rows_of(stream_jobs.stream_log_append(spark, sf001), log_cols) == rows_of(
+        session_jobs.write_request_log(spark, kept), log_cols)
+    counter_cols = ["instance", "requests", "successful_requests", "failed_requests", "intercepted_requests",
+                    "cache_hits", "cache_sets"]
+    assert rows_of(stream_jobs.stream_running_totals(spark, sf001), counter_cols) == rows_of(
+        batch_jobs.instance_counters_job(spark, kept), counter_cols)
+    sessions = stream_jobs.stream_sessions(spark, sf001)
+    sess_cols = ["instance", "session_id", "created_at", "user_agent", "proxy_url"]
+    assert rows_of(sessions.where("kind = 'session'"), sess_cols) == rows_of(
+        session_jobs.build_sessions(spark, kept), sess_cols)
+    jar_cols = ["instance", "session_id", "host", "name", "value"]
+    assert rows_of(sessions.where("kind = 'cookie'"), jar_cols) == rows_of(
+        session_jobs.cookie_jars(spark, kept), jar_cols)
+    done_cols = ["rid", "ts", "status_code"]
+    attached = cache_jobs.attach_responses(spark, kept)
+    within = attached.withColumn(
+        "status_code", F.when(F.col("elapsed_ms") <= 120_000, F.col("status_code")))
+    assert rows_of(stream_jobs.stream_complete_log(spark, sf001), done_cols) == rows_of(within, done_cols)
+    ingest_cols = ["rid", "instance", "ts", "method", "url", "valid"]
+    assert rows_of(stream_jobs.stream_ingest_requests(spark, sf001), ingest_cols) == rows_of(
+        req_jobs.ingest_requests(spark, sf001), ingest_cols)
