@@ -30,23 +30,15 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if bounded_rows(df, limit) is not None else df
 
 
-# Spread a scan over more tasks only when its few splits would each carry at least this much.
-SPREAD_MIN_BYTES_PER_SPLIT = 1024 * 1024
-
-
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when few, large splits would leave cores idle.
+    """Spread rows over the cluster when the scan yields fewer splits than there are cores.
 
-    A table stored as a few large unsplittable files arrives as a few big
-    partitions, which would run all per-row work in a few tasks. Inputs
-    that already arrive as many splits, or are too small to be worth a
-    shuffle, are left as they are.
+    A table stored as a few large unsplittable files arrives as a few
+    partitions, which would run all per-row work (regexes, digests, header
+    maps) in a few tasks. Inputs that already arrive as many splits are left
+    as they are, so large tables never pay for this shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    parts = df.rdd.getNumPartitions()
-    if parts >= cores:
-        return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size / max(parts, 1) < SPREAD_MIN_BYTES_PER_SPLIT:
-        return df
-    return df.repartition(cores)
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
