@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from crawlframe.operators import logquery as lq
 from crawlframe.operators import triage
 from crawlframe.plans.context import Crawl
+from crawlframe.sizing import spread
 
 # Parameters of the standing log views.
 SIZE_RANGE = (10000, 50000)
@@ -30,7 +31,7 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_legacy_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = lq.decode_log(_log(spark, data_dir))
+    log = lq.decode_log(spread(_log(spark, data_dir)))
     return log.select(
         "rid", "ts", "date", "request_headers", "response_headers", "transfer_encoding",
         "ua_type", "sticky_cookies", "max_age_text", "proxy_host", "session_created_at",
@@ -173,7 +174,7 @@ def get_log_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lq.log_listing(_log(spark, data_dir))
+    return lq.log_listing(spread(_log(spark, data_dir)))
 
 
 LOG_LISTING_SQL = r"""
