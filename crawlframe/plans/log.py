@@ -38,6 +38,26 @@ def decode_legacy_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+DECODE_LEGACY_LOG_SQL = r"""
+WITH d AS (
+  SELECT *, trim(try(json_extract_string(session, '$.ProxyURL'))) AS u,
+         try(json_extract_string(session, '$.CreatedAt')) AS created
+  FROM legacy_log)
+SELECT rid, make_timestamp(ts_ns // 1000) AS ts, CAST(make_timestamp(ts_ns // 1000) AS DATE) AS date,
+  coalesce(try(CAST(json(request_headers) AS MAP(VARCHAR, VARCHAR[]))), CAST(MAP() AS MAP(VARCHAR, VARCHAR[]))) AS request_headers,
+  coalesce(try(CAST(json(response_headers) AS MAP(VARCHAR, VARCHAR[]))), CAST(MAP() AS MAP(VARCHAR, VARCHAR[]))) AS response_headers,
+  coalesce(try(CAST(json(transfer_encoding) AS VARCHAR[])), []::VARCHAR[]) AS transfer_encoding,
+  coalesce(try(json_extract_string(config, '$.UaType')), '') AS ua_type,
+  coalesce(try(CAST(json_extract(config, '$.StickyCookies') AS BOOLEAN)), false) AS sticky_cookies,
+  coalesce(try(json_extract_string(config, '$.CacheFreshness')), '') AS max_age_text,
+  CASE WHEN u IS NOT NULL AND (regexp_matches(u, '^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$')
+          AND NOT regexp_matches(u, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')) THEN nullif(regexp_extract(regexp_extract(regexp_extract(u, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1), '^(?:.*@)?(.*)$', 1), '^(\[[^\]]*\]|[^:]*)', 1), '') END AS proxy_host,
+  CASE WHEN regexp_full_match(created, '\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})')
+       THEN CAST(try_cast(upper(created) AS TIMESTAMPTZ) AS TIMESTAMP) END AS session_created_at
+FROM d
+"""
+
+
 def classify_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return lq.classify(_log(spark, data_dir))
 

@@ -76,11 +76,12 @@ def more_sql():
         (log_jobs.proxy_health_report, log_jobs.PROXY_HEALTH_REPORT_SQL),
         (session_jobs.load_proxy_pool, session_jobs.LOAD_PROXY_POOL_SQL),
         (req_jobs.strip_tracking_params, req_jobs.STRIP_TRACKING_PARAMS_SQL),
+        (log_jobs.decode_legacy_log, log_jobs.DECODE_LEGACY_LOG_SQL),
     ]
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-@pytest.mark.parametrize("index", range(10))
+@pytest.mark.parametrize("index", range(11))
 def test_more_jobs_match_sql(spark, request, folder, index):
     data_dir = request.getfixturevalue(folder)
     job, sql = more_sql()[index]
