@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlframe.functions.formatting import utc_date
 from crawlframe.functions.picks import pick_slot
 from crawlframe.shipping import ship_by_value
 from crawlframe.sizing import broadcast_if_small
@@ -94,6 +95,27 @@ def assign_user_agent(fetches: DataFrame, known_sessions: DataFrame, agents: Dat
     )
 
 
+def proxy_drift(assigned_rows: DataFrame) -> DataFrame:
+    """Per session and UTC day: fetches, and how many used a proxy other than the session's first one.
+
+    Sticky sessions should never drift; drift shows a pool or session table
+    that changed under running sessions.
+    """
+    rows = assigned_rows.where(
+        F.col("sessions_enabled") & F.col("session_id").isNotNull() & F.col("proxy_url").isNotNull()
+    )
+    first = rows.groupBy("instance", "session_id").agg(
+        F.min_by("proxy_url", F.struct("ts", "rid")).alias("first_proxy")
+    )
+    daily = rows.join(first, ["instance", "session_id"]).groupBy(
+        "instance", "session_id", utc_date(F.col("ts")).alias("date")
+    ).agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count_if(F.col("proxy_url") != F.col("first_proxy")).alias("drifted"),
+    )
+    return daily.withColumn("drift_share", (F.col("drifted") / F.col("fetches")).cast("double"))
+
+
 def build_sessions(assigned: DataFrame, known_sessions: DataFrame) -> DataFrame:
     """Existing sessions unchanged, plus one new row per session first seen on a cache miss.
 

@@ -70,6 +70,11 @@ def session_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.where((F.col("proxies") > 1) | (F.col("agents") > 1))
 
 
+def session_proxy_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session and day, the share of fetches whose proxy differs from the session's first proxy."""
+    return sess.proxy_drift(assigned(Crawl(spark, data_dir)))
+
+
 def _with_responses(crawl: Crawl, rows: DataFrame) -> DataFrame:
     resp = crawl.table("crawl_responses").select("rid", "response_headers").dropDuplicates(["rid"])
     return rows.join(resp, "rid", "left").withColumn("url_host", host_key(F.col("host")))

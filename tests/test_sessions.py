@@ -57,3 +57,10 @@ def test_picks_are_reproducible(spark, sf001):
     pool = {r["proxy_url"] for r in jobs.load_proxy_pool(spark, sf001).collect()}
     known = {r["proxy_url"] for r in spark.read.parquet(f"{sf001}/known_sessions.parquet").collect()}
     assert {r["proxy_url"] for r in a} <= pool | known
+
+
+def test_sticky_sessions_do_not_drift(spark, sf001):
+    drift = jobs.session_proxy_drift(spark, sf001)
+    assert drift.count() > 0
+    assert drift.where("drifted > 0").count() == 0
+    assert drift.where("drift_share < 0 or drift_share > 1").count() == 0
