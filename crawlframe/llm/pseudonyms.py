@@ -187,7 +187,7 @@ KINDS: dict[str, tuple[str, Callable[[str, Permuter], str | None]]] = {
     "date": (r"(?<![\d./-])(?:\d{4}([-/.])\d{2}\1\d{2}|\d{2}([-/.])\d{2}\2\d{4})(?![\d/-])", _day),
     "network": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _network),
     "card": (r"(?<![\w-])(?:\d[ -]?){12,18}\d(?![\w-])", _card),
-    "phone": (r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,4}){1,4}(?![\w-])|(?<!\w)\+\d{9,15}\b", _phone),
+    "phone": (r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,4}){1,4}(?![\w-]|\.\d)|(?<!\w)\+\d{9,15}\b", _phone),
     "account": (r"(?<![\w-])(?:\d{3}-\d{2}-\d{4}|\d{9,})(?![\w-])", _account),
 }
 
