@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 DIGITS = "0123456789"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
-HEX = "0123456789abcdef"
+HEX = ("0123456789abcdef", "0123456789ABCDEF")
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
@@ -170,7 +170,7 @@ def _mail(text: str, permuter: Permuter) -> str | None:
 
 def _secret(text: str, permuter: Permuter) -> str | None:
     head, value = re.fullmatch(r"((?:AKIA|ASIA)|.*?[=:]\s*[\"']?)(.+)", text, re.DOTALL).groups()
-    letters = HEX if re.fullmatch(r"[0-9a-f]+", value) else None
+    letters = next((alphabet for alphabet in HEX if set(value) <= set(alphabet)), None)
     return head + permute_characters(value, "secret", permuter, letters)
 
 
@@ -180,7 +180,7 @@ KINDS: dict[str, tuple[str, Callable[[str, Permuter], str | None]]] = {
     "mail": (r"[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _mail),
     "secret": (
         r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b"
-        r"|\b(?:password|passwd|pwd|token|secret|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[\w+/-]{8,}",
+        r"|\b(?i:password|passwd|pwd|token|secret|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[\w+/-]{8,}",
         _secret,
     ),
     "iban": (r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
