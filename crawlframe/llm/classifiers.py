@@ -13,7 +13,7 @@ from crawlframe.llm.factorization import FactorizationMachine, fit
 
 # Labelled documents that a model is fitted on, at most. They are the rows
 # with the smallest hash of their id, so the same documents at every run.
-TRAINING_ROWS = 12_000
+TRAINING_ROWS = 6_000
 
 # Hashed features share this many weights.
 FEATURES = 1 << 18
