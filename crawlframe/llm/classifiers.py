@@ -15,6 +15,9 @@ from crawlframe.llm.factorization import FactorizationMachine, fit
 # with the smallest hash of their id, so the same documents at every run.
 TRAINING_ROWS = 6_000
 
+# Texts whose features are held and scored together.
+SCORED_ROWS = 256
+
 # Hashed features share this many weights.
 FEATURES = 1 << 18
 
@@ -65,10 +68,11 @@ def score_texts(docs: DataFrame, model: FactorizationMachine, features: Featuriz
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(features(batch.column("text")))
-            bounds = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int64)
-            joined = np.concatenate(found) if found else np.zeros(0, dtype=np.int32)
-            scores = pa.array(shared.value.scores(joined, bounds), pa.float64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
+            for first in range(0, len(batch), SCORED_ROWS):
+                part = batch.slice(first, SCORED_ROWS)
+                found = list(features(part.column("text")))
+                bounds = np.cumsum([0, *map(len, found)])
+                scores = pa.array(shared.value.scores(np.concatenate(found), bounds), pa.float64())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), scores], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, "doc_id long, score double")

@@ -51,7 +51,7 @@ def _sums(
 def _signal(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
     """Likelihood ratio of each feature's counts by label against the overall share of labels."""
     rows = np.bincount(features, minlength=size).astype(np.float64)
-    ones = np.bincount(features, np.repeat(labels, np.diff(bounds)), size)
+    ones = np.bincount(features[np.repeat(labels == 1, np.diff(bounds))], minlength=size)
     share = labels.mean()
     ratio = np.zeros(size)
     for seen, expected in ((ones, rows * share), (rows - ones, rows * (1 - share))):
@@ -89,9 +89,8 @@ def fit(
     known = _signal(features, bounds, labels, size) >= min_signal
     factors[known] = rng.normal(0, 0.01, (int(known.sum()), rank))
     kept = known[features]
-    owners = np.repeat(np.arange(len(labels)), np.diff(bounds))[kept]
     features = features[kept]
-    bounds = np.searchsorted(owners, np.arange(len(labels) + 1))
+    bounds = np.concatenate([[0], np.cumsum(kept)])[bounds]
     # Both labels weigh the same in total.
     balance = np.where(labels == 1, len(labels) / (2 * positive), len(labels) / (2 * (len(labels) - positive)))
     bias = 0.0
