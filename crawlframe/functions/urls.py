@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 # scheme ':' '//' authority path ['?' query] ['#' fragment]
 URL_PATTERN = r"^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$"
 # A percent sign not followed by two hex digits is a malformed escape.
+QUERY = r"\?[^#]*"
 BAD_ESCAPE = r"%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)"
 
 
@@ -37,7 +38,8 @@ def host_key(host: Column) -> Column:
 
 
 def parseable(url: Column) -> Column:
-    return url.rlike(URL_PATTERN) & ~url.rlike(BAD_ESCAPE)
+    """Whether the URL has the form of one and no malformed escape; a query may hold any ``%``."""
+    return url.rlike(URL_PATTERN) & ~F.regexp_replace(url, QUERY, "").rlike(BAD_ESCAPE)
 
 
 def authority(url: Column) -> Column:

@@ -4,8 +4,9 @@ Each round plans fetches assuming they succeed (so repeats within their
 freshness window are left out), hands the plan to the fetcher, records
 what came back, and upserts the store. Requests whose planned serving fetch
 went unanswered, or answered with a failure they may not reuse, go back
-into the next round. Rounds stop when nothing is left or a round gets no
-new response; anything still open is reported as 'pending', never dropped.
+into the next round. When a round brings no new response, or after
+``max_rounds``, the requests that are left are routed in one pass against the
+answers that exist, so every request gets its final outcome.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from crawlframe.operators.freshness import dedupe_fresh
 PASS = ("rid", "instance", "gid", "ts", "max_age_s", "serve_failures", "cache_enabled", "has_response", "response_status")
 
 
-def crawl_in_rounds(requests: DataFrame, max_rounds: int = 50) -> DataFrame:
+def crawl_in_rounds(requests: DataFrame, max_rounds: int = 10) -> DataFrame:
     """Route requests round by round; ``requests`` are distinct, non-intercepted and carry their response status."""
     remaining = requests.select(*PASS).checkpoint()
     store = None
@@ -75,11 +76,12 @@ def crawl_in_rounds(requests: DataFrame, max_rounds: int = 50) -> DataFrame:
         remaining = remaining.join(round_rows.select("rid"), "rid", "left_anti").checkpoint()
         if remaining.isEmpty() or fetched.isEmpty():
             break
-    pending = remaining.select(
-        "rid", "instance", "gid", F.lit(None).cast("int").alias("round"), F.lit("pending").alias("outcome"),
-        F.lit(None).cast("string").alias("served_by_rid"), F.lit(None).cast("int").alias("status_code"),
+    known = remaining.withColumn("status_code", F.col("response_status"))
+    served = F.when(F.col("decision") == "hit", F.col("anchor_rid")).when(F.col("decision") == "fetched", F.col("rid"))
+    out = dedupe_fresh(known, seeds=store, passthrough=["rid", "instance", "gid"]).select(
+        "rid", "instance", "gid", F.lit(round_no + 1).alias("round"), F.col("decision").alias("outcome"),
+        served.alias("served_by_rid"), F.col("served_status").alias("status_code"),
     )
-    out = pending
     for part in done:
         out = out.unionByName(part)
     return out

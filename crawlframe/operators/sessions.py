@@ -8,8 +8,6 @@ keeps only the current jar as state; hot sessions are spread by host.
 
 from __future__ import annotations
 
-from datetime import timezone
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +21,9 @@ ship_by_value(__name__)
 
 UA_TYPES = ("desktop", "mobile")
 
+# A longer Max-Age (about 3,000 years) says no more than this one.
+MAX_AGE_LIMIT = 100_000_000_000
+
 
 def _session_key(col_session: Column, enabled: Column) -> Column:
     return F.when(col_session.isNotNull() & enabled, col_session).otherwise(F.col("rid"))
@@ -147,13 +148,23 @@ def _attribute(cookie: Column, name: str) -> Column:
 
 
 def http_date(text: Column) -> Column:
-    """An HTTP cookie date (``Wed, 21 Oct 2026 07:28:00 GMT`` or with dashes) as a timestamp."""
+    """An HTTP cookie date (``Wed, 21 Oct 2026 07:28:00 GMT`` or with dashes) as a timestamp.
+
+    Two-digit years from 70 on belong to the 1900s, earlier ones to the 2000s.
+    """
     core = F.regexp_replace(F.regexp_replace(F.trim(text), r"^[A-Za-z]+,\s*", ""), r"\s*(GMT|UTC)$", "")
     core = F.regexp_replace(core, "-", " ")
-    return F.coalesce(
-        F.try_to_timestamp(core, F.lit("d MMM yyyy HH:mm:ss")),
-        F.try_to_timestamp(core, F.lit("d MMM yy HH:mm:ss")),
-    )
+    core = F.regexp_replace(core, r"^(\d{1,2} [A-Za-z]{3}) ([7-9]\d) ", "$1 19$2 ")
+    core = F.regexp_replace(core, r"^(\d{1,2} [A-Za-z]{3}) ([0-6]\d) ", "$1 20$2 ")
+    return F.try_to_timestamp(core, F.lit("d MMM yyyy HH:mm:ss"))
+
+
+def max_age_seconds(text: Column) -> Column:
+    """Max-Age as whole seconds within the limit on either side; null when it is no number."""
+    bound = F.when(text.startswith("-"), F.lit(-MAX_AGE_LIMIT)).otherwise(F.lit(MAX_AGE_LIMIT))
+    number = F.coalesce(text.try_cast("long"), bound)
+    clamped = F.greatest(F.least(number, F.lit(MAX_AGE_LIMIT)), F.lit(-MAX_AGE_LIMIT))
+    return F.when(text.rlike(r"^-?[0-9]+$"), clamped)
 
 
 def parsed_cookies(headers: Column, set_at: Column) -> Column:
@@ -164,7 +175,7 @@ def parsed_cookies(headers: Column, set_at: Column) -> Column:
         name = F.trim(F.when(eq > 0, F.substring(pair, 1, eq - 1)).otherwise(pair))
         value = F.when(eq > 0, F.substring(pair, eq + 1, 1 << 30)).otherwise(F.lit(""))
         max_age_text = _attribute(cookie, "Max-Age")
-        max_age = F.when(max_age_text.rlike(r"^-?[0-9]+$"), max_age_text.try_cast("long"))
+        max_age = max_age_seconds(F.trim(max_age_text))
         expires = F.when(
             max_age.isNotNull(), F.timestamp_micros(F.unix_micros(set_at) + max_age * F.lit(1_000_000))
         ).otherwise(http_date(F.nullif(_attribute(cookie, "Expires"), F.lit(""))))
@@ -258,10 +269,8 @@ def attach_cookies(attempts: DataFrame) -> DataFrame:
     return ordered.mapInArrow(_jar_scan, "rid string, cookie_header string")
 
 
-def now_of(ts_table: DataFrame, column: str = "ts"):
-    """Greatest value of a timestamp column (one aggregate), as a Python datetime in UTC."""
-    value = ts_table.agg(F.max(column)).first()[0]
-    if value is not None and value.tzinfo is None:
-        value = value.replace(tzinfo=timezone.utc)
-    return value
+def now_of(ts_table: DataFrame, column: str = "ts") -> Column:
+    """Greatest value of a timestamp column (one aggregate), as a literal that no time zone touches."""
+    micros = ts_table.agg(F.unix_micros(F.max(column))).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("long"))
 

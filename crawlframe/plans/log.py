@@ -51,7 +51,7 @@ SELECT rid, make_timestamp(ts_ns // 1000) AS ts, CAST(make_timestamp(ts_ns // 10
   coalesce(try(CAST(json_extract(config, '$.StickyCookies') AS BOOLEAN)), false) AS sticky_cookies,
   coalesce(try(json_extract_string(config, '$.CacheFreshness')), '') AS max_age_text,
   CASE WHEN u IS NOT NULL AND (regexp_matches(u, '^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$')
-          AND NOT regexp_matches(u, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')) THEN nullif(regexp_extract(regexp_extract(regexp_extract(u, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1), '^(?:.*@)?(.*)$', 1), '^(\[[^\]]*\]|[^:]*)', 1), '') END AS proxy_host,
+          AND NOT regexp_matches(regexp_replace(u, '\?[^#]*', ''), '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')) THEN nullif(regexp_extract(regexp_extract(regexp_extract(u, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1), '^(?:.*@)?(.*)$', 1), '^(\[[^\]]*\]|[^:]*)', 1), '') END AS proxy_host,
   CASE WHEN regexp_full_match(created, '\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})')
        THEN CAST(try_cast(upper(created) AS TIMESTAMPTZ) AS TIMESTAMP) END AS session_created_at
 FROM d
@@ -202,7 +202,7 @@ WITH p AS (
   SELECT *,
     regexp_matches(url, '^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$') AS m,
     regexp_matches(url, '^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$')
-      AND NOT regexp_matches(url, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)') AS ok,
+      AND NOT regexp_matches(regexp_replace(url, '\?[^#]*', ''), '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)') AS ok,
     regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*(.*)$', 1) AS rel,
     regexp_extract(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1), '^(?:.*@)?(.*)$', 1) AS hostport,
     CASE WHEN content_length >= 1000000000000000000 THEN 6 WHEN content_length >= 1000000000000000 THEN 5
@@ -241,7 +241,7 @@ WITH p0 AS (
   SELECT *,
     regexp_matches(url, '^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$') AS m,
     regexp_matches(url, '^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$')
-      AND NOT regexp_matches(url, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)') AS ok,
+      AND NOT regexp_matches(regexp_replace(url, '\?[^#]*', ''), '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)') AS ok,
     regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*(.*)$', 1) AS rel,
     regexp_extract(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1), '^(?:.*@)?(.*)$', 1) AS hostport,
     CASE WHEN content_length >= 1000000000000000000 THEN 6 WHEN content_length >= 1000000000000000 THEN 5
@@ -283,7 +283,7 @@ URL_DIMENSION_SQL = r"""
 WITH u AS (SELECT url, count(*) AS requests FROM legacy_log GROUP BY url),
 p AS (SELECT url, requests,
         regexp_matches(url, '^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$')
-          AND NOT regexp_matches(url, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)') AS ok,
+          AND NOT regexp_matches(regexp_replace(url, '\?[^#]*', ''), '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)') AS ok,
         regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1) AS auth,
         regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*(.*)$', 1) AS rel,
         url_decode(replace(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*([^?#]*)', 1), '+', '%2B')) AS path
@@ -306,7 +306,7 @@ def outcome_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
 OUTCOME_BY_HOST_SQL = r"""
 WITH h AS (
   SELECT *, CASE WHEN regexp_matches(url, '^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$')
-                  AND NOT regexp_matches(url, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')
+                  AND NOT regexp_matches(regexp_replace(url, '\?[^#]*', ''), '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')
              THEN lower(regexp_extract(regexp_extract(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1),
                                                       '^(?:.*@)?(.*)$', 1), '^(\[[^\]]*\]|[^:]*)', 1))
              ELSE '' END AS host
@@ -385,7 +385,7 @@ FROM legacy_log GROUP BY instance, gid
 PROXY_HEALTH_REPORT_SQL = r"""
 WITH d AS (SELECT *, trim(try(json_extract_string(session, '$.ProxyURL'))) AS u FROM legacy_log),
 h AS (SELECT *, CASE WHEN (regexp_matches(u, '^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$')
-          AND NOT regexp_matches(u, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')) THEN regexp_extract(regexp_extract(regexp_extract(u, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1), '^(?:.*@)?(.*)$', 1), '^(\[[^\]]*\]|[^:]*)', 1) ELSE '' END AS proxy_host FROM d
+          AND NOT regexp_matches(regexp_replace(u, '\?[^#]*', ''), '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')) THEN regexp_extract(regexp_extract(regexp_extract(u, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1), '^(?:.*@)?(.*)$', 1), '^(\[[^\]]*\]|[^:]*)', 1) ELSE '' END AS proxy_host FROM d
       WHERE u IS NOT NULL)
 SELECT proxy_host, count(*) AS requests,
        count(*) FILTER (WHERE status_code IS NOT NULL AND NOT (status_code BETWEEN 200 AND 399 OR status_code = 404)) AS failures,

@@ -7,9 +7,12 @@ snapshots are new folders switched to only after they are complete.
 from __future__ import annotations
 
 import posixpath
+import re
+from hashlib import md5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from crawlframe.operators import cache as cache_ops
 from crawlframe.operators import reports
@@ -25,16 +28,28 @@ from crawlframe.sources.sinks import (
     snapshot_pointer,
     write_json_lines,
     write_lines,
-    write_once,
     write_snapshot,
 )
 from crawlframe.sources.snapshots import bad_snapshot_times, ingest_snapshots
 
 
-def batch_id_of(requests: DataFrame) -> str:
-    """A batch id derived from the batch itself (smallest and largest rid), so reruns reuse it."""
-    lo, hi = requests.agg(F.min("rid"), F.max("rid")).first()
-    return f"{lo}-{hi}"
+def batch_id_of(*tables: DataFrame) -> str:
+    """An id made of everything the tables hold, so a rerun has the same one and any other load has not.
+
+    Rows are hashed one by one and the hashes added up, so neither their order
+    nor their files matter.
+    """
+    marks = []
+    for table in tables:
+        # Maps cannot be hashed; their sorted entries can.
+        columns = [
+            F.array_sort(F.map_entries(f.name)) if isinstance(f.dataType, MapType) else F.col(f.name)
+            for f in table.schema
+        ]
+        total = F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).cast("string")
+        row = table.agg(F.count(F.lit(1)).cast("string"), F.coalesce(total, F.lit("0"))).first()
+        marks += [row[0], row[1]]
+    return md5("/".join(marks).encode()).hexdigest()[:16]
 
 
 def run_crawl_batch(spark: SparkSession, data_dir: str, out_dir: str, batch_id: str | None = None) -> dict:
@@ -49,14 +64,14 @@ def run_crawl_batch(spark: SparkSession, data_dir: str, out_dir: str, batch_id:
     crawl.rules
     cache_dir = posixpath.join(out_dir, "cache")
     requests = crawl.table("crawl_requests")
-    bid = batch_id or batch_id_of(requests)
+    bid = batch_id or batch_id_of(requests, crawl.table("crawl_responses"))
     current, base = snapshot_pointer(spark, cache_dir)
     # A rerun of the batch that wrote the current snapshot starts again from that snapshot's base.
     read_id = base if current == bid else current
     store = read_snapshot(spark, cache_dir, read_id)
     seeds = None if store is None else store.select("instance", "gid", "stored_at", "stored_rid", "status_code")
     routed = crawl.routed(requests, seeds).checkpoint()
-    log_rows = write_request_log_rows(crawl, routed)
+    log_rows = write_request_log_rows(crawl, routed, store)
     append_batch(log_rows, posixpath.join(out_dir, "log"), bid, partition_by=("instance", "date"), sort_by=("rid",))
     new_store = cache_ops.store_responses(routed, crawl.table("crawl_responses"), existing=store)
     write_snapshot(new_store.checkpoint(), cache_dir, bid, base_id=read_id)
@@ -66,16 +81,21 @@ def run_crawl_batch(spark: SparkSession, data_dir: str, out_dir: str, batch_id:
 
 
 def run_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Normalised requests partitioned by instance and date, plus the quarantine of unusable rows."""
-    crawl = Crawl(spark, data_dir)
-    write_ingested(normalise_requests(crawl.table("crawl_requests")), out_dir)
+    """Normalised requests partitioned by instance and date, plus the quarantine of unusable rows.
+
+    Every load goes to folders of its own, so different loads add up and a
+    repeated one changes nothing.
+    """
+    requests = Crawl(spark, data_dir).table("crawl_requests")
+    write_ingested(normalise_requests(requests), out_dir, batch_id_of(requests))
 
 
 def run_snapshot_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Parsed counter snapshots and a report of rows whose times do not parse."""
     raw = Crawl(spark, data_dir).table("instance_snapshots").dropDuplicates()
-    write_once(ingest_snapshots(raw), posixpath.join(out_dir, "snapshots"))
-    write_once(bad_snapshot_times(raw), posixpath.join(out_dir, "bad_snapshot_times"))
+    bid = batch_id_of(raw)
+    append_batch(ingest_snapshots(raw), posixpath.join(out_dir, "snapshots"), bid)
+    append_batch(bad_snapshot_times(raw), posixpath.join(out_dir, "bad_snapshot_times"), bid)
 
 
 def run_fetch_list(spark: SparkSession, data_dir: str, out_dir: str, cut: str) -> None:
@@ -83,22 +103,25 @@ def run_fetch_list(spark: SparkSession, data_dir: str, out_dir: str, cut: str) -
     from crawlframe.plans.cache import earlier_store
 
     crawl = Crawl(spark, data_dir)
-    store = earlier_store(crawl) if cut else None
+    store = earlier_store(crawl, cut)
     later = crawl.prepared(crawl.requests_from(cut)).dropDuplicates(["rid"])
     batch = later.where(~(F.col("interceptions_enabled") & F.col("matched_priority").isNotNull()))
-    planned = cache_ops.plan_fetches(batch, store) if store is not None else batch
-    write_once(planned.select("rid", "instance", "ts", "gid", "method", "url"), posixpath.join(out_dir, "fetch_list"))
+    planned = cache_ops.plan_fetches(batch, store)
+    bid = f"{batch_id_of(crawl.table('crawl_requests'), crawl.table('crawl_responses'))}-{re.sub('[^0-9TZ]', '', cut)}"
+    append_batch(planned.select("rid", "instance", "ts", "gid", "method", "url"), posixpath.join(out_dir, "fetch_list"), bid)
 
 
 def run_export(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     crawl = Crawl(spark, data_dir)
     exported = reports.export_content(crawl.routed(), crawl.table("crawl_responses"))
-    write_once(exported, posixpath.join(out_dir, "export"))
+    bid = batch_id_of(crawl.table("crawl_requests"), crawl.table("crawl_responses"))
+    append_batch(exported, posixpath.join(out_dir, "export"), bid)
 
 
 def run_page_records(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     pages = Crawl(spark, data_dir).table("saved_pages")
-    write_json_lines(page_ops.page_records(page_ops.parsed(pages)), posixpath.join(out_dir, "records"))
+    path = posixpath.join(out_dir, "records", f"batch={batch_id_of(pages)}")
+    write_json_lines(page_ops.page_records(page_ops.parsed(pages)), path)
 
 
 def run_sessions(spark: SparkSession, data_dir: str, out_dir: str, snapshot_id: str) -> None:

@@ -35,7 +35,7 @@ LOAD_PROXY_POOL_SQL = r"""
 WITH t AS (SELECT line_no, regexp_replace(line, '^\s+|\s+$', '', 'g') AS u FROM proxy_lines)
 SELECT CAST(row_number() OVER (ORDER BY line_no) - 1 AS INTEGER) AS slot, u AS proxy_url,
        CASE WHEN (regexp_matches(u, '^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$')
-          AND NOT regexp_matches(u, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')) THEN nullif(regexp_extract(regexp_extract(regexp_extract(u, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1), '^(?:.*@)?(.*)$', 1), '^(\[[^\]]*\]|[^:]*)', 1), '') END AS proxy_host
+          AND NOT regexp_matches(regexp_replace(u, '\?[^#]*', ''), '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')) THEN nullif(regexp_extract(regexp_extract(regexp_extract(u, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1), '^(?:.*@)?(.*)$', 1), '^(\[[^\]]*\]|[^:]*)', 1), '') END AS proxy_host
 FROM t WHERE u <> ''
 """
 
@@ -71,8 +71,20 @@ def session_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_proxy_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per session and day, the share of fetches whose proxy differs from the session's first proxy."""
-    return sess.proxy_drift(assigned(Crawl(spark, data_dir)))
+    """Per session and day, the share of logged fetches whose proxy differs from the session's first proxy.
+
+    The proxies are those that the log recorded, not picked anew, so a pool
+    that changed under a running session shows.
+    """
+    log = Crawl(spark, data_dir).table("legacy_log").where(~F.col("cache_hit"))
+    return sess.proxy_drift(
+        log.select(
+            "rid", "instance", F.nullif("session_id", F.lit("")).alias("session_id"),
+            F.timestamp_micros(F.floor(F.col("ts_ns") / 1000).cast("long")).alias("ts"),
+            F.nullif(F.get_json_object("session", "$.ProxyURL"), F.lit("")).alias("proxy_url"),
+            F.lit(True).alias("sessions_enabled"),
+        )
+    )
 
 
 def _with_responses(crawl: Crawl, rows: DataFrame) -> DataFrame:
@@ -109,15 +121,27 @@ def outbound_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return outbound_of(full)
 
 
-def write_request_log_rows(crawl: Crawl, routed: DataFrame | None = None) -> DataFrame:
-    """Log rows: hits and fetch attempts of log-enabled instances, with identity and served size."""
+def write_request_log_rows(
+    crawl: Crawl, routed: DataFrame | None = None, store: DataFrame | None = None
+) -> DataFrame:
+    """Log rows: hits and fetch attempts of log-enabled instances, with identity and served size.
+
+    ``store`` is the table of earlier responses that the routing started from;
+    it gives the sizes of hits that this crawl did not fetch.
+    """
     routed = crawl.routed() if routed is None else routed
     logged = routed.where(F.col("log_enabled") & F.col("outcome").isin("hit", "fetched", "no_response"))
     fetches = assigned(crawl, logged).select("rid", "proxy_url", "user_agent")
-    sizes = crawl.table("crawl_responses").select(
-        F.col("rid").alias("served_by_rid"), "content_length"
-    ).dropDuplicates(["served_by_rid"])
-    rows = logged.join(fetches, "rid", "left").join(sizes, "served_by_rid", "left")
+    sizes = crawl.table("crawl_responses").select(F.col("rid").alias("server"), "content_length")
+    if store is not None:
+        sizes = sizes.unionByName(store.select(F.col("stored_rid").alias("server"), "content_length"))
+    # Unanswered requests get keys of their own, so that they spread over the tasks.
+    server = F.coalesce("served_by_rid", F.concat(F.lit("unanswered "), "rid"))
+    rows = (
+        logged.join(fetches, "rid", "left")
+        .withColumn("server", server)
+        .join(sizes.dropDuplicates(["server"]), "server", "left")
+    )
     return rows.select(
         "rid", "instance", utc_date(F.col("ts")).alias("date"), "ts", "gid",
         (F.col("outcome") == "hit").alias("cache_hit"), "session_id", "method", "url",

@@ -68,6 +68,9 @@ def write_snapshot(df: DataFrame, folder: str, snapshot_id: str, base_id: str |
     path = posixpath.join(folder, f"snapshot={snapshot_id}")
     write_once(df, path)
     spark = df.sparkSession
+    if _recorded(spark, folder, snapshot_id):
+        # A rerun of an older batch must not undo the snapshots that came after it.
+        return path
     entry = spark.createDataFrame(
         [(snapshot_id, base_id, time.time_ns())], "snapshot string, base string, recorded_ns long"
     )
@@ -75,6 +78,15 @@ def write_snapshot(df: DataFrame, folder: str, snapshot_id: str, base_id: str |
     return path
 
 
+def _recorded(spark: SparkSession, folder: str, snapshot_id: str) -> bool:
+    """Whether the snapshot has been current before."""
+    log = posixpath.join(folder, POINTERS)
+    if not _fs_exists(spark, log):
+        return False
+    entries = spark.read.schema("snapshot string").json(log)
+    return not entries.where(F.col("snapshot") == snapshot_id).isEmpty()
+
+
 def snapshot_pointer(spark: SparkSession, folder: str) -> tuple[str | None, str | None]:
     """(current snapshot id, the id it was built from); (None, None) before the first snapshot."""
     log = posixpath.join(folder, POINTERS)

@@ -117,7 +117,8 @@ class OrderedRequests:
             if seen is not None:
                 # A repeat that is not late shares its first copy's ts, which is at least
                 # (greatest ts so far - delay); older rids cannot be repeated any more.
-                if carry is not None:
+                # Where late rows are kept, a repeat may come at any time.
+                if carry is not None and self.drop_late:
                     floor = F.lit(carry).cast("timestamp") - F.expr(f"INTERVAL {self.delay_s} SECONDS")
                     seen = seen.where(F.col("ts") >= floor)
                 kept = kept.join(seen.select("rid"), "rid", "left_anti")
@@ -156,5 +157,24 @@ class OrderedRequests:
         last = batches.agg(F.max("batch")).first()[0]
         return batches.where(F.col("batch") == last).drop("batch")
 
+    def published(self, folder: str, waiting: DataFrame | None) -> DataFrame:
+        """All rows of a sink once the input has ended.
+
+        ``waiting`` are its rows from requests that were still before the
+        horizon. They are written beside the sink, in a folder for the batch
+        that came last: when the stream goes on, a later batch writes them for
+        good, and that folder no longer counts.
+        """
+        done = read_batches(self.spark, folder)
+        parts = [] if done is None else [done.drop("batch")]
+        if waiting is not None:
+            last = read_batches(self.spark, _path(self.state, "buffer")).agg(F.max("batch")).first()[0]
+            write_batch(waiting, f"{folder}_waiting", last)
+            parts.append(read_batch(self.spark, f"{folder}_waiting", last))
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part.select(*out.columns))
+        return out
+
     def late_rows(self) -> DataFrame | None:
         return read_batches(self.spark, self.late_dir)

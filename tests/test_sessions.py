@@ -59,8 +59,9 @@ def test_picks_are_reproducible(spark, sf001):
     assert {r["proxy_url"] for r in a} <= pool | known
 
 
-def test_sticky_sessions_do_not_drift(spark, sf001):
+def test_drift_counts_logged_fetches_of_named_sessions(spark, sf001):
+    log = Crawl(spark, sf001).table("legacy_log")
+    named = log.where("not cache_hit and session_id != '' and get_json_object(session, '$.ProxyURL') != ''")
     drift = jobs.session_proxy_drift(spark, sf001)
-    assert drift.count() > 0
-    assert drift.where("drifted > 0").count() == 0
-    assert drift.where("drift_share < 0 or drift_share > 1").count() == 0
+    assert drift.agg(F.sum("fetches")).first()[0] == named.count() > 0
+    assert drift.where("drifted > fetches or drift_share not between 0 and 1").isEmpty()
