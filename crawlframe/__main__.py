@@ -14,12 +14,12 @@ import posixpath
 
 from pyspark.sql import SparkSession
 
-from crawlframe.plans import cache, log, pages, requests, routing, runs, sessions
+from crawlframe.plans import cache, history, log, pages, requests, routing, runs, sessions
 from crawlframe.session import configure, ensure_checkpoint_dir
 from crawlframe.streaming import jobs as streams
 
 MODULES = {
-    "cache": cache, "log": log, "pages": pages, "requests": requests, "routing": routing,
+    "cache": cache, "history": history, "log": log, "pages": pages, "requests": requests, "routing": routing,
     "sessions": sessions, "streams": streams,
 }
 

@@ -8,9 +8,12 @@ that never sort the whole log.
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +22,9 @@ from crawlframe.functions.headers import empty_headers, empty_strings
 from crawlframe.functions.status import status_class
 from crawlframe.functions.urls import host_port, last_segment, url_proxy_host
 from crawlframe.schemas import HEADERS_DDL
+from crawlframe.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 CONFIG_JSON = (
     "struct<ForceUA:boolean,UaType:string,UseProxy:boolean,SessionID:string,StickyCookies:boolean,"
@@ -117,6 +123,7 @@ def log_predicate(
     hit: bool | None = None,
     method: str | None = None,
     has_date: bool = False,
+    time_ns: Column | None = None,
 ) -> Column | None:
     """One conjunction of the given filters; ``None`` when no filter is given.
 
@@ -124,18 +131,19 @@ def log_predicate(
     arguments raise ``ValueError`` before any data is read.
     """
     preds: list[Column] = []
+    time_ns = F.col("ts_ns") if time_ns is None else time_ns
     if size_from is not None:
         preds.append(F.col("content_length") >= _as_int(size_from, "size_from"))
     if size_to is not None:
         preds.append(F.col("content_length") <= _as_int(size_to, "size_to"))
     if time_from is not None:
         lo = rfc3339_to_ns(time_from)
-        preds.append(F.col("ts_ns") >= F.lit(lo))
+        preds.append(time_ns >= F.lit(lo))
         if has_date:
             preds.append(F.col("date") >= F.lit(datetime.fromtimestamp(lo // 10**9, timezone.utc).date()))
     if time_to is not None:
         hi = rfc3339_to_ns(time_to)
-        preds.append(F.col("ts_ns") <= F.lit(hi))
+        preds.append(time_ns <= F.lit(hi))
         if has_date:
             preds.append(F.col("date") <= F.lit(datetime.fromtimestamp(hi // 10**9, timezone.utc).date()))
     if url is not None:
@@ -169,7 +177,9 @@ def filter_log(log: DataFrame, **filters) -> DataFrame:
     ``session_id``, ``hit`` and ``method``. A log with a ``date`` partition
     column also gets a date predicate, so whole partitions are skipped.
     """
-    pred = log_predicate(has_date="date" in log.columns, **filters)
+    # The exported log counts nanoseconds; the log that a crawl writes has a timestamp.
+    time_ns = None if "ts_ns" in log.columns else F.unix_micros("ts") * 1000
+    pred = log_predicate(has_date="date" in log.columns, time_ns=time_ns, **filters)
     return log if pred is None else log.where(pred)
 
 
@@ -216,8 +226,9 @@ def get_items(log: DataFrame, rids: DataFrame) -> DataFrame:
 
 # --- listing ---------------------------------------------------------------
 
-def listing_columns() -> list[Column]:
-    """The listing line of a log row as display columns."""
+def listing_columns(columns: Sequence[str] = ("ts_ns",)) -> list[Column]:
+    """The listing line of a log row as display columns; ``columns`` are those that the log has."""
+    ts = ns_to_ts(F.col("ts_ns")) if "ts_ns" in columns else F.col("ts")
     seg = last_segment(F.col("url"))
     name = F.when((seg == "/") | (seg == ""), host_port(F.col("url"))).otherwise(seg)
     return [
@@ -229,9 +240,75 @@ def listing_columns() -> list[Column]:
         F.col("session_id"),
         F.when(F.col("cache_hit"), F.lit("HIT")).otherwise(F.lit("MISS")).alias("cache_tag"),
         size_text(F.col("content_length")).alias("size_text"),
-        time_text(ns_to_ts(F.col("ts_ns"))).alias("time_text"),
+        time_text(ts).alias("time_text"),
     ]
 
 
 def log_listing(log: DataFrame) -> DataFrame:
-    return log.select(*listing_columns())
+    return log.select(*listing_columns(log.columns))
+
+
+# --- headers in long form, and merged logs -----------------------------------
+
+def _header_lists(text: str | None) -> dict[str, list[str | None] | None]:
+    """The JSON object of string lists in ``text``; empty when it is anything else."""
+    try:
+        found = json.loads(text) if text else None
+    except (ValueError, RecursionError):
+        return {}
+    if not isinstance(found, dict):
+        return {}
+    for values in found.values():
+        if values is not None and not (isinstance(values, list) and all(v is None or isinstance(v, str) for v in values)):
+            return {}
+    return found
+
+
+def _header_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["rid", "side", "name", "position", "value"]
+    kinds = [pa.string(), pa.string(), pa.string(), pa.int32(), pa.string()]
+    for batch in batches:
+        rows = [
+            (row["rid"], side, _whole(name), position, _whole(value or ""))
+            for row in batch.to_pylist()
+            for side in ("request", "response")
+            for name, values in _header_lists(row[f"{side}_headers"]).items()
+            for position, value in enumerate(values or [], 1)
+        ]
+        columns = zip(*rows, strict=True) if rows else [[]] * len(names)
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+
+
+def _whole(text: str) -> str:
+    """Text without the unpaired surrogates that JSON escapes can write."""
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
+def header_values(log: DataFrame) -> DataFrame:
+    """One row per header value of the exported log: ``rid``, ``side``, ``name``, ``position`` and ``value``.
+
+    Null or malformed JSON, and JSON that is no object of string lists, gives
+    no rows for that side. A null in a list counts as empty text.
+    """
+    texts = log.select("rid", "request_headers", "response_headers")
+    return texts.mapInArrow(_header_rows, "rid string, side string, name string, position int, value string")
+
+
+def merge_logs(exported: DataFrame, written: DataFrame) -> DataFrame:
+    """The exported log in the columns of the log that a crawl writes, together with that log.
+
+    Where both have a ``rid``, the written row counts, so merging again changes
+    nothing. ``source`` tells the two apart.
+    """
+    session = F.try_parse_json("session")
+
+    def text(field: str) -> Column:
+        value = F.try_variant_get(session, f"$.{field}", "variant")
+        is_text = F.schema_of_variant(value) == "STRING"
+        return F.when(is_text, F.nullif(F.try_variant_get(session, f"$.{field}", "string"), F.lit("")))
+
+    old = decode_log(exported, ["ts", "date"]).withColumns({"proxy_url": text("ProxyURL"), "user_agent": text("UserAgent")})
+    old = old.join(written.select("rid"), "rid", "left_anti").withColumn("source", F.lit("legacy"))
+    both = written.withColumn("source", F.lit("crawl"))
+    columns = ["rid", "source", *(c for c in written.columns if c != "rid")]
+    return both.select(*columns).unionByName(old.select(*columns))

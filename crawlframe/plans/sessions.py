@@ -112,11 +112,25 @@ def attach_cookies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outbound_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The request sent for each fetch attempt; headers and bodies are joined back by rid last."""
-    crawl = Crawl(spark, data_dir)
+    """The request sent for each fetch attempt."""
+    return outbound_rows(Crawl(spark, data_dir))
+
+
+def outbound_rows(crawl: Crawl, rids: DataFrame | None = None) -> DataFrame:
+    """The requests sent for all fetch attempts, or for those among ``rids``.
+
+    Headers and bodies are joined back last, and only those of fetch attempts
+    are looked at.
+    """
     rows = assigned(crawl)
+    if rids is not None:
+        rows = rows.join(rids, "rid", "left_semi")
     cookies = cookies_of(crawl)
-    wide = crawl.table("crawl_requests").select("rid", "headers", "body").dropDuplicates(["rid"])
+    wide = (
+        crawl.table("crawl_requests").select("rid", "headers", "body")
+        .join(attempts(crawl).select("rid") if rids is None else rids, "rid", "left_semi")
+        .dropDuplicates(["rid"])
+    )
     full = rows.select("rid", "method", "url", "force_ua", "user_agent").join(cookies, "rid", "left").join(wide, "rid")
     return outbound_of(full)
 
