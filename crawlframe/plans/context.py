@@ -60,8 +60,8 @@ class Crawl:
     def joined(self, requests: DataFrame | None = None) -> DataFrame:
         """Distinct requests with settings, GID, matched rule and response status, materialized once.
 
-        Routing reads this narrow frame several times (outcome branches,
-        hot-key detection); checkpointing it keeps the per-request work from
+        Routing reads this narrow frame several times (outcome branches, range
+        bounds); checkpointing it keeps the per-request work from
         being recomputed and cuts the lineage.
         """
         if requests is None and self._joined is not None:

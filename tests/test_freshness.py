@@ -1,8 +1,11 @@
-"""Freshness recurrence: hand-written cases, batch boundaries, and hot-key splitting."""
+"""Freshness recurrence: hand-written cases, batch boundaries, and keys cut into ranges."""
 
 import datetime as dt
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from crawlframe.operators.freshness import dedupe_fresh
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -68,13 +71,13 @@ def sequential(spec):
     return out
 
 
-def random_spec(n, seed):
+def random_spec(n, seed, ages=(0, 5, 15, 60, None), statuses=(200, 200, 404, 500, 301)):
     rnd = random.Random(seed)
     spec, t = [], 0
     for _ in range(n):
         t += rnd.choice([0, 1, 3, 7, 20])
-        spec.append((t, rnd.choice([0, 5, 15, 60, None]), rnd.random() < 0.2, rnd.random() < 0.9,
-                     rnd.choice([200, 200, 404, 500, 301])))
+        spec.append((t, rnd.choice(ages), rnd.random() < 0.2, rnd.random() < 0.9,
+                     rnd.choice(statuses)))
     return spec
 
 
@@ -88,9 +91,27 @@ def test_long_key_crosses_arrow_batches(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
-def test_hot_key_split_matches_sequential(spark):
-    spec = random_spec(900, 2)
-    got, out = decide(spark, spec, hot_min_rows=1, bucket_seconds=60)
+@pytest.mark.parametrize("ages", [[0, 5, 15, 60, None], [None], [10**6], [30], [5, 10**13]])
+@pytest.mark.parametrize("statuses", [[200, 200, 404, 500, 301], [500, 503]])
+def test_frequent_key_over_many_ranges_matches_sequential(spark, ages, statuses):
+    spec = random_spec(600, 2, ages, statuses)
+    got, split = decide(spark, spec, ranges=9)
     assert got == sequential(spec)
-    plain, _ = decide(spark, spec, hot_min_rows=10**9)
-    assert got == plain
+    _, whole = decide(spark, spec, ranges=1)
+    assert split == whole
+
+
+def test_one_key_that_accepts_any_age_is_spread_over_all_ranges(spark):
+    spec = [(n, None, False, True, 200) for n in range(900)]
+    out = dedupe_fresh(rows(spark, spec), passthrough=["rid"], ranges=9)
+    per_task = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) == 9 and max(per_task) < 200
+    assert out.where("decision = 'hit' and anchor_rid = 'r00000'").count() == 899
+
+
+def test_several_keys_and_null_keys_over_many_ranges(spark):
+    first, second = (rows(spark, random_spec(150, seed)) for seed in (3, 4))
+    second = second.withColumn("gid", F.lit(None).cast("string")).withColumn("rid", F.concat(F.lit("n"), "rid"))
+    both = first.unionByName(second)
+    out = dedupe_fresh(both, passthrough=["rid"], ranges=7).orderBy("rid").collect()
+    assert [r["decision"] for r in out] == sequential(random_spec(150, 4)) + sequential(random_spec(150, 3))
