@@ -205,18 +205,24 @@ def cookie_writes(fetched: DataFrame) -> DataFrame:
 def cookie_jars(writes: DataFrame, now) -> DataFrame:
     """Current cookies per (instance, session, host, name): the last write wins; deleted or expired ones drop.
 
-    ``now`` is the instant expiry is judged at (a timestamp or column).
+    ``now`` is the instant expiry is judged at (a timestamp or column); when it is null, nothing has expired.
     """
     last = writes.groupBy("instance", "session_id", "host", "name").agg(
         F.max_by(F.struct("value", "max_age", "expires_at", F.col("ts").alias("set_at")), F.struct("ts", "rid", "pos")).alias("w")
     ).select("instance", "session_id", "host", "name", "w.*")
     now_col = now if isinstance(now, Column) else F.lit(now)
-    alive = ~(F.coalesce(F.col("max_age") <= 0, F.lit(False))) & (
-        F.col("expires_at").isNull() | (F.col("expires_at") > now_col)
-    )
+    alive = ~F.coalesce(F.col("max_age") <= 0, F.lit(False)) & F.coalesce(F.col("expires_at") > now_col, F.lit(True))
     return last.where(alive).select("instance", "session_id", "host", "name", "value", "set_at", "expires_at")
 
 
+def writes_of_jars(jars: DataFrame) -> DataFrame:
+    """Cookies kept from an earlier crawl, as the writes that set them."""
+    return jars.select(
+        "instance", "session_id", "host", F.lit(None).cast("string").alias("rid"), F.col("set_at").alias("ts"),
+        F.lit(0).alias("pos"), "name", "value", F.lit(None).cast("long").alias("max_age"), "expires_at",
+    )
+
+
 def _jar_scan(batches):
     """Per (instance, session, host) in (ts, rid) order: emit the jar each reader sees, then apply its writes."""
     cur = None
@@ -244,13 +250,14 @@ def _jar_scan(batches):
         )
 
 
-def attach_cookies(attempts: DataFrame) -> DataFrame:
+def attach_cookies(attempts: DataFrame, jars: DataFrame | None = None) -> DataFrame:
     """The Cookie header each fetch attempt's session held for its host just before it.
 
     ``attempts`` holds fetched and no_response rows of sticky-cookie
     sessions with ``rid, instance, session_id, url_host, ts, outcome,
     response_headers``. Fetched rows also write their Set-Cookie values,
-    which only strictly later rows see.
+    which only strictly later rows see. ``jars`` holds the cookies that sessions
+    kept from earlier crawls, as ``cookie_jars`` returns them.
     """
     cookies = F.transform(
         parsed_cookies(F.col("response_headers"), F.col("ts")),
@@ -263,6 +270,14 @@ def attach_cookies(attempts: DataFrame) -> DataFrame:
         F.lit(True).alias("is_reader"),
         F.when(F.col("outcome") == "fetched", cookies).alias("cookies"),
     )
+    if jars is not None:
+        kept = F.struct("pos", "name", "value", "max_age", F.unix_micros("expires_at").alias("expires_us"))
+        events = events.unionByName(
+            writes_of_jars(jars).select(
+                "rid", "instance", "session_id", "host", F.unix_micros("ts").alias("ts_us"),
+                F.lit(False).alias("is_reader"), F.array(kept).alias("cookies"),
+            )
+        )
     ordered = events.repartition("instance", "session_id", "host").sortWithinPartitions(
         "instance", "session_id", "host", "ts_us", "rid"
     )

@@ -31,6 +31,11 @@ class Crawl:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    @cached_property
+    def known_sessions(self) -> DataFrame:
+        """Sessions that exist before the crawl; a run that goes on from an earlier one sets them."""
+        return self.table("known_sessions")
+
     @cached_property
     def rules(self) -> list[Rule]:
         return load_rules(self.table("intercept_rules"))

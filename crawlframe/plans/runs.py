@@ -20,7 +20,7 @@ from crawlframe.operators.counters import instance_counters
 from crawlframe.operators import pages as page_ops
 from crawlframe.operators import sessions as sess
 from crawlframe.plans.context import Crawl
-from crawlframe.plans.sessions import assigned, write_request_log_rows
+from crawlframe.plans.sessions import assigned, cookies_of, jars_after, write_request_log_rows
 from crawlframe.sources.requests import normalise_requests, write_ingested
 from crawlframe.sources.sinks import (
     append_batch,
@@ -55,31 +55,47 @@ def batch_id_of(*tables: DataFrame) -> str:
 def run_crawl_batch(spark: SparkSession, data_dir: str, out_dir: str, batch_id: str | None = None) -> dict:
     """Route one batch of captured requests and write everything it produces.
 
-    Rules are validated before any request is read. The stored-response
-    table under ``out_dir/cache`` seeds the routing and is replaced by a
-    new snapshot; the log, counters and summary lines are appended per
-    batch, so rerunning a batch does not duplicate rows.
+    Rules are validated before any request is read. The batch goes on from
+    the stored responses, sessions and cookies that earlier batches left under
+    ``out_dir`` and replaces them by new snapshots. The log, the cookies sent,
+    counters and summary lines are appended per batch, so rerunning a batch
+    does not duplicate rows.
     """
     crawl = Crawl(spark, data_dir)
     crawl.rules
-    cache_dir = posixpath.join(out_dir, "cache")
+    cache_dir, session_dir, jar_dir = (posixpath.join(out_dir, name) for name in ("cache", "sessions", "cookies"))
     requests = crawl.table("crawl_requests")
     bid = batch_id or batch_id_of(requests, crawl.table("crawl_responses"))
-    current, base = snapshot_pointer(spark, cache_dir)
-    # A rerun of the batch that wrote the current snapshot starts again from that snapshot's base.
-    read_id = base if current == bid else current
-    store = read_snapshot(spark, cache_dir, read_id)
+    store_id, store = _before(spark, cache_dir, bid)
+    sessions_id, sessions = _before(spark, session_dir, bid)
+    jars_id, jars = _before(spark, jar_dir, bid)
+    if sessions is not None:
+        crawl.known_sessions = sessions
     seeds = None if store is None else store.select("instance", "gid", "stored_at", "stored_rid", "status_code")
     routed = crawl.routed(requests, seeds).checkpoint()
     log_rows = write_request_log_rows(crawl, routed, store)
     append_batch(log_rows, posixpath.join(out_dir, "log"), bid, partition_by=("instance", "date"), sort_by=("rid",))
     new_store = cache_ops.store_responses(routed, crawl.table("crawl_responses"), existing=store)
-    write_snapshot(new_store.checkpoint(), cache_dir, bid, base_id=read_id)
+    write_snapshot(new_store.checkpoint(), cache_dir, bid, base_id=store_id)
+    append_batch(cookies_of(crawl, routed, jars), posixpath.join(out_dir, "cookies_sent"), bid)
+    write_snapshot(sess.build_sessions(assigned(crawl, routed), crawl.known_sessions), session_dir, bid, sessions_id)
+    write_snapshot(jars_after(crawl, routed, jars), jar_dir, bid, jars_id)
     append_batch(instance_counters(routed), posixpath.join(out_dir, "counters"), bid)
     write_lines(reports.summary_lines(routed), "line", posixpath.join(out_dir, "summary", f"batch={bid}"))
     return {"batch": bid, "routed": routed}
 
 
+def _before(spark: SparkSession, folder: str, batch_id: str) -> tuple[str | None, DataFrame | None]:
+    """Id and rows of the snapshot that a batch goes on from.
+
+    A rerun of the batch that wrote the current snapshot starts again from
+    that snapshot's base.
+    """
+    current, base = snapshot_pointer(spark, folder)
+    found = base if current == batch_id else current
+    return found, read_snapshot(spark, folder, found)
+
+
 def run_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Normalised requests partitioned by instance and date, plus the quarantine of unusable rows.
 
@@ -127,5 +143,8 @@ def run_page_records(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 def run_sessions(spark: SparkSession, data_dir: str, out_dir: str, snapshot_id: str) -> None:
     """Merge new sticky sessions into the session table as a new snapshot."""
     crawl = Crawl(spark, data_dir)
-    merged = sess.build_sessions(assigned(crawl), crawl.table("known_sessions"))
-    write_snapshot(merged, posixpath.join(out_dir, "sessions"), snapshot_id)
+    folder = posixpath.join(out_dir, "sessions")
+    base_id, sessions = _before(spark, folder, snapshot_id)
+    if sessions is not None:
+        crawl.known_sessions = sessions
+    write_snapshot(sess.build_sessions(assigned(crawl), crawl.known_sessions), folder, snapshot_id, base_id)

@@ -21,7 +21,7 @@ def attempts(crawl: Crawl, routed: DataFrame | None = None) -> DataFrame:
 
 def assigned(crawl: Crawl, routed: DataFrame | None = None) -> DataFrame:
     """Fetch attempts with their proxy and user agent."""
-    known = crawl.table("known_sessions")
+    known = crawl.known_sessions
     rows = sess.assign_proxy(attempts(crawl, routed), known, crawl.proxies, crawl.pool_size)
     return sess.assign_user_agent(rows, known, crawl.agents)
 
@@ -43,19 +43,19 @@ FROM t WHERE u <> ''
 def assign_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
     crawl = Crawl(spark, data_dir)
     return sess.assign_proxy(
-        attempts(crawl), crawl.table("known_sessions"), crawl.proxies, crawl.pool_size
+        attempts(crawl), crawl.known_sessions, crawl.proxies, crawl.pool_size
     ).select("rid", "proxy_url")
 
 
 def assign_user_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     crawl = Crawl(spark, data_dir)
-    rows = sess.assign_user_agent(attempts(crawl), crawl.table("known_sessions"), crawl.agents)
+    rows = sess.assign_user_agent(attempts(crawl), crawl.known_sessions, crawl.agents)
     return rows.select("rid", "user_agent", "error")
 
 
 def build_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     crawl = Crawl(spark, data_dir)
-    return sess.build_sessions(assigned(crawl), crawl.table("known_sessions"))
+    return sess.build_sessions(assigned(crawl), crawl.known_sessions)
 
 
 def session_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,15 +96,22 @@ def _sticky(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("session_id").isNotNull() & F.col("sessions_enabled") & F.col("sticky_cookies"))
 
 
+def jars_after(crawl: Crawl, routed: DataFrame | None = None, jars: DataFrame | None = None) -> DataFrame:
+    """The cookies that sessions hold after the crawl, given those in ``jars`` before it."""
+    routed = crawl.routed() if routed is None else routed
+    writes = sess.cookie_writes(_with_responses(crawl, _sticky(routed.where(F.col("outcome") == "fetched"))))
+    if jars is not None:
+        writes = writes.unionByName(sess.writes_of_jars(jars))
+    return sess.cookie_jars(writes, sess.now_of(crawl.table("crawl_requests")))
+
+
 def cookie_jars(spark: SparkSession, data_dir: str) -> DataFrame:
-    crawl = Crawl(spark, data_dir)
-    fetched = _with_responses(crawl, _sticky(crawl.routed().where(F.col("outcome") == "fetched")))
-    now = sess.now_of(crawl.table("crawl_requests"))
-    return sess.cookie_jars(sess.cookie_writes(fetched), now)
+    return jars_after(Crawl(spark, data_dir))
 
 
-def cookies_of(crawl: Crawl) -> DataFrame:
-    return sess.attach_cookies(_with_responses(crawl, _sticky(attempts(crawl))))
+def cookies_of(crawl: Crawl, routed: DataFrame | None = None, jars: DataFrame | None = None) -> DataFrame:
+    """The Cookie header of each fetch attempt; ``jars`` holds the cookies kept from earlier crawls."""
+    return sess.attach_cookies(_with_responses(crawl, _sticky(attempts(crawl, routed))), jars)
 
 
 def attach_cookies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,38 @@ def test_batch_run_writes_and_reruns_cleanly(spark, sf001, tmp_path):
     assert counters.agg(F.sum("requests")).first()[0] == first["routed"].where("outcome in ('hit','fetched')").count()
 
 
+def test_two_batches_carry_sessions_and_cookies_like_one(spark, data_root, tmp_path):
+    whole = os.path.join(data_root, "sf0.001")
+    requests = spark.read.parquet(f"{whole}/crawl_requests.parquet")
+    middle = requests.select(F.percentile_approx(F.unix_micros("ts"), 0.5)).first()[0]
+    for name, part in (("early", F.unix_micros("ts") < middle), ("late", F.unix_micros("ts") >= middle)):
+        os.makedirs(tmp_path / name)
+        for table in os.listdir(whole):
+            if table != "crawl_requests.parquet":
+                os.symlink(os.path.join(whole, table), tmp_path / name / table)
+        requests.where(part).coalesce(1).write.parquet(str(tmp_path / name / "crawl_requests.parquet"))
+    run_crawl_batch(spark, whole, str(tmp_path / "one"), batch_id="all")
+    run_crawl_batch(spark, str(tmp_path / "early"), str(tmp_path / "two"), batch_id="b1")
+    run_crawl_batch(spark, str(tmp_path / "late"), str(tmp_path / "two"), batch_id="b2")
+
+    def rows(out, read):
+        return sorted(map(repr, read(str(tmp_path / out)).collect()))
+
+    def sessions(out):
+        return current_snapshot(spark, f"{out}/sessions").drop("is_new")
+
+    def jars(out):
+        return current_snapshot(spark, f"{out}/cookies")
+
+    def sent(out):
+        return spark.read.parquet(f"{out}/cookies_sent").select("rid", "cookie_header")
+
+    for read in (sessions, jars, sent):
+        assert rows("one", read) == rows("two", read) != []
+    headers = spark.read.parquet(f"{tmp_path}/two/cookies_sent").where("cookie_header is not null")
+    assert headers.where("batch = 'b2'").count() > 0
+
+
 def test_bad_rules_stop_before_requests(spark, sf001, tmp_path):
     data = tmp_path / "data"
     os.makedirs(data)
