@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from crawlframe.llm.lineage import settle
 
 # Payload bytes in an archive file, about; captures in a merged range, about;
-# and keys gathered to cut the ranges, at most.
+# and keys gathered to cut the ranges, about, however many archives there are.
 ARCHIVE_BYTES = 32_000_000
 RANGE_CAPTURES = 50_000
 CUT_KEYS = 20_000
@@ -140,9 +140,9 @@ def capture_index(spark: SparkSession, folder: str) -> DataFrame:
     archives = spark.read.format("binaryFile").load(folder).select("path", "content")
     runs = settle(archives.mapInArrow(_sorted_run, f"run string, place int, {_CAPTURE}"))
     total = runs.count()
-    step = max(1, total // CUT_KEYS)
+    step = max(1, -(-total // CUT_KEYS))
     order = ("url_key", "captured_at", "page_id")
-    sampled = runs.where(F.pmod("place", F.lit(step)) == 0).select(*order).toArrow().to_pylist()
+    sampled = runs.where(F.pmod(F.xxhash64("run", "place"), F.lit(step)) == 0).select(*order).toArrow().to_pylist()
     keys = sorted(_sort_key(row) for row in sampled)
     ranges = max(1, -(-total // RANGE_CAPTURES))
     cuts = sorted({keys[len(keys) * i // ranges] for i in range(1, ranges)})
