@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crawlframe.sizing import broadcast_if_small
 
 # HTTP methods a rule may name.
 KNOWN_METHODS = ("GET", "HEAD", "POST", "PUT", "PATCH", "DELETE", "OPTIONS", "CONNECT", "TRACE")
@@ -124,13 +125,13 @@ def intercept(requests: DataFrame, rules_df: DataFrame, rules: list[Rule]) -> Da
     """Requests of interception-enabled instances that a rule answers, with the rule's response.
 
     Needs ``url``, ``method`` and ``interceptions_enabled``; the canned
-    response is attached by a broadcast join on the winning priority (the
-    rule table is bounded by ``MAX_RULES``).
+    response is attached by a join on the winning priority, which broadcasts
+    the rules' responses only if they are small.
     """
     matched = requests.withColumn("priority", winning_priority(rules, F.col("url"), F.col("method"))).where(
         F.col("interceptions_enabled") & F.col("priority").isNotNull()
     )
-    canned = F.broadcast(
+    canned = broadcast_if_small(
         rules_df.select(
             "priority",
             F.col("name").alias("rule_name"),

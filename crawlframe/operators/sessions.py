@@ -33,14 +33,14 @@ def assign_proxy(fetches: DataFrame, known_sessions: DataFrame, pool: DataFrame,
     """Add ``proxy_url``: the known session's proxy, else a reproducible pick from the pool.
 
     ``fetches`` needs ``rid, instance, session_id, sessions_enabled, use_proxy``.
-    The pool (``slot, proxy_url``) is size-checked and broadcast.
+    The pool (``slot, proxy_url``) is broadcast if it is small.
     """
     known = broadcast_if_small(
         known_sessions.select("instance", "session_id", F.col("proxy_url").alias("_session_proxy")).dropDuplicates(
             ["instance", "session_id"]
         )
     )
-    sized = F.broadcast(pool.select("slot", F.col("proxy_url").alias("_pool_proxy")))
+    sized = broadcast_if_small(pool.select("slot", F.col("proxy_url").alias("_pool_proxy")))
     n = pool.count() if pool_size is None else pool_size
     key = _session_key(F.col("session_id"), F.col("sessions_enabled"))
     df = fetches.join(known, ["instance", "session_id"], "left")
@@ -67,7 +67,7 @@ def assign_user_agent(fetches: DataFrame, known_sessions: DataFrame, agents: Dat
     Not forced: the caller's own User-Agent (``caller_ua``). Forced: the known session's
     agent when sticky, else a reproducible pick of the requested type; an
     unknown type gives a null agent and ``error = 'unknown ua_type'``.
-    ``agents`` is the size-checked pool with ``pool_size`` per type.
+    ``agents`` is the pool with ``pool_size`` per type.
     """
     known = broadcast_if_small(
         known_sessions.select("instance", "session_id", F.col("user_agent").alias("_session_ua")).dropDuplicates(
@@ -77,7 +77,10 @@ def assign_user_agent(fetches: DataFrame, known_sessions: DataFrame, agents: Dat
     df = fetches.join(known, ["instance", "session_id"], "left")
     sticky = F.coalesce(F.col("sticky_ua"), F.lit(False))
     key = F.when(sticky & F.col("session_id").isNotNull(), F.col("session_id")).otherwise(F.col("rid"))
-    sizes = F.broadcast(agents.select(F.col("ua_type").alias("_t"), F.col("pool_size").alias("_n")).distinct())
+    # One row for each of the known types.
+    sizes = F.broadcast(
+        agents.where(F.col("ua_type").isin(*UA_TYPES)).groupBy(F.col("ua_type").alias("_t")).agg(F.max("pool_size").alias("_n"))
+    )
     df = df.join(sizes, df["ua_type"] == sizes["_t"], "left")
     df = df.withColumn("_slot", F.when(F.col("_n").isNotNull(), pick_slot("ua", F.col("instance"), key, F.col("_n"))))
     pool = agents.select(F.col("ua_type").alias("_pt"), F.col("slot").alias("_ps"), F.col("user_agent").alias("_pool_ua"))

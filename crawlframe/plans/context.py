@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.operators.pools import agent_pool, proxy_pool
+from crawlframe.operators.pools import agent_pool, proxy_pool, usable_lines
 from crawlframe.operators.routing import attach_status, prepare_requests, route_prepared
 from crawlframe.operators.rules import Rule, load_rules
 from crawlframe.session import configure, ensure_checkpoint_dir
@@ -50,7 +50,7 @@ class Crawl:
 
     @cached_property
     def use_proxy(self) -> bool:
-        return self.pool_size > 0
+        return not usable_lines(self.table("proxy_lines")).isEmpty()
 
     @cached_property
     def agents(self) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Size checks that guard broadcasts and driver-side compilation.
+"""Size checks that guard broadcasts, and spreading of inputs with few splits.
 
-A side is only broadcast after its row count has been measured against a
-bound; larger sides are left to the planner's shuffle joins (and to
-adaptive execution, which re-checks sizes at run time).
+A side is only broadcast after its size has been measured against a bound;
+larger sides are left to the planner's shuffle joins (and to adaptive
+execution, which re-checks sizes at run time). The result is the same.
 """
 
 from __future__ import annotations
@@ -10,24 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables (settings, pools, rules, hot keys) above this many rows are
-# joined by shuffle instead of broadcast.
-BROADCAST_ROW_LIMIT = 200_000
+# Lookup tables (settings, pools, sessions, rules) with more rows or bytes than
+# this are joined by shuffle instead of broadcast.
+BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 64_000_000
 
 
-def bounded_rows(df: DataFrame, limit: int) -> int | None:
-    """Row count of ``df`` if it is at most ``limit``, else ``None``.
+def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS, size: int = BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast for ``df`` only when it is measured to hold few enough rows and bytes.
 
-    Only ``limit + 1`` rows are ever counted, so the check stays cheap even
-    when the side turns out to be large.
+    No more than ``rows + 1`` rows are ever measured, so the check stays cheap
+    for a large side too.
     """
-    n = df.limit(limit + 1).count()
-    return n if n <= limit else None
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast for ``df`` only when its measured size is within ``limit`` rows."""
-    return F.broadcast(df) if bounded_rows(df, limit) is not None else df
+    bytes_of_row = F.octet_length(F.to_json(F.struct("*")))
+    found = df.limit(rows + 1).select(bytes_of_row.alias("size")).agg(F.count(F.lit(1)), F.sum("size")).first()
+    return F.broadcast(df) if found[0] <= rows and (found[1] or 0) <= size else df
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -2,11 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from crawlframe.operators import sessions as sess
+from crawlframe.operators.pools import EmptyPoolError, proxy_pool
 from crawlframe.plans import sessions as jobs
 from crawlframe.plans.context import Crawl
+from crawlframe.sizing import broadcast_if_small
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 ATTEMPTS = ("rid string, instance string, session_id string, url_host string, ts timestamp, outcome string, "
@@ -65,3 +68,24 @@ def test_drift_counts_logged_fetches_of_named_sessions(spark, sf001):
     drift = jobs.session_proxy_drift(spark, sf001)
     assert drift.agg(F.sum("fetches")).first()[0] == named.count() > 0
     assert drift.where("drifted > fetches or drift_share not between 0 and 1").isEmpty()
+
+
+def test_pool_slots_follow_line_numbers_over_partitions(spark):
+    lines = [(n, f" http://10.0.0.{n}:80\r" if n % 3 else "  ") for n in range(1, 60)]
+    table = spark.createDataFrame(lines[::-1], "line_no int, line string").repartition(7)
+    got = [(r["slot"], r["proxy_url"]) for r in proxy_pool(table).orderBy("slot").collect()]
+    assert got == list(enumerate(line.strip() for _, line in lines if line.strip()))
+
+
+def test_empty_pool_is_refused_only_when_required(spark):
+    blank = spark.createDataFrame([(1, " ")], "line_no int, line string")
+    assert proxy_pool(blank, require_non_empty=False).count() == 0
+    with pytest.raises(EmptyPoolError):
+        proxy_pool(blank)
+
+
+def test_large_lookup_tables_are_not_broadcast(spark):
+    rows = spark.range(50).withColumn("text", F.repeat(F.lit("x"), 100))
+    assert "broadcast" in broadcast_if_small(rows)._jdf.queryExecution().toString()
+    for limits in ({"rows": 49}, {"size": 5_000}):
+        assert "broadcast" not in broadcast_if_small(rows, **limits)._jdf.queryExecution().toString()
