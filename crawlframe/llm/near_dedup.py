@@ -6,8 +6,8 @@ independent trees: at each node a document follows branches chosen by its
 minwise shingles, so that similar documents take a common path. Small nodes
 are compared exhaustively on sketches. A crowded node first ties the
 documents around a random member together and sends only the others further
-down. What was tied is a family of possible duplicates; within each family
-every pair is checked on the full shingle sets.
+down. What was tied is a family of possible duplicates. Within each family the
+full shingle sets decide, for every pair that is not tied together already.
 
 With the default of eight root branches, two documents of similarity 0.85
 miss each other at all roots with probability 0.15 ** 8.
@@ -34,6 +34,8 @@ NODE_ROWS = 1024
 # Full sets compared at once: documents, and shingles over all of them.
 TILE_ROWS = 1024
 TILE_SHINGLES = 2_000_000
+# Documents of a family that are compared with all others of it.
+HUBS = 8
 
 # Least share of equal sketch positions: for a tie inside a small node, for a
 # tie to the chosen member of a crowded node, and for documents so close to
@@ -85,7 +87,7 @@ def near_duplicates(
     )
     families = connected_components(_possible_links(distinct, similarity_percent / 100))
     links = _confirmed_links(texts, distinct, families, shingle_words, similarity_percent)
-    components = connected_components(links)
+    components = connected_components(links.union(_links_of_repeated_ids(sketched, distinct)))
 
     first_copies = (
         distinct.select("set_key", F.col("doc_id").alias("id"))
@@ -102,6 +104,18 @@ def near_duplicates(
     )
 
 
+def _links_of_repeated_ids(sketched: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Tie an id that stands for several different texts to the first document of each of them."""
+    sets = sketched.where("n_shingles > 0 and doc_id is not null").select("doc_id", "set_key")
+    several = sets.groupBy("doc_id").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low != high")
+    return (
+        sets.join(several.select("doc_id"), "doc_id", "left_semi")
+        .distinct()
+        .join(distinct.select("set_key", F.col("doc_id").alias("first")), "set_key")
+        .select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+    )
+
+
 def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Per text: size and fingerprint of its shingle set, root branches and sketch."""
     for batch in batches:
@@ -251,29 +265,68 @@ def _confirmed_links(
 ) -> DataFrame:
     """Links between documents of one family, decided on their full shingle sets.
 
-    A large family is cut into tiles, and every two tiles meet in a task of
-    their own.
+    A family is cut into tiles. First every tile is compared within itself and
+    with a few hubs of its family, which already ties most near copies
+    together. Then only tiles with documents that are still apart meet.
     """
     members = settle(
-        distinct.select("doc_id", "n_shingles").join(families.withColumnRenamed("id", "doc_id"), "doc_id")
+        distinct.select("doc_id", "n_shingles").join(families.toDF("doc_id", "family"), "doc_id")
+    )
+    hubs = F.array(*[F.min_by("doc_id", F.xxhash64("doc_id", F.lit(turn))) for turn in range(HUBS)])
+    sizes = settle(members.groupBy("family").agg(F.ceil(_tiles_needed()).cast("int").alias("tiles"), hubs.alias("hubs")))
+    every = F.sequence(F.lit(0), F.col("tiles") - 1)
+    own = F.array(F.pmod(F.xxhash64("doc_id"), "tiles").cast("int"))
+    placed = members.join(sizes, "family").select(
+        "doc_id", "family", F.explode(F.when(F.array_contains("hubs", F.col("doc_id")), every).otherwise(own)).alias("tile")
+    )
+
+    def compared(places: DataFrame) -> DataFrame:
+        groups = texts.join(places, "doc_id").groupBy(*[name for name in places.columns if name != "doc_id"])
+        return groups.applyInArrow(lambda rows: _links_on_sets(rows, width, percent), "a long, b long")
+
+    large = sizes.where("tiles > 1").select("family")
+    if large.isEmpty():
+        return compared(placed)
+    links = settle(compared(placed))
+    return links.union(compared(_tiles_apart(members.join(large, "family", "left_semi"), links)))
+
+
+def _tiles_needed() -> F.Column:
+    return F.greatest(F.count("*") / TILE_ROWS, F.sum("n_shingles") / TILE_SHINGLES)
+
+
+def _tiles_apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs of tiles that hold documents of one family which ``links`` do not tie together yet.
+
+    A large part that is tied together gets tiles of its own, and these need
+    not meet each other. Small parts share tiles.
+    """
+    known = links.join(members.select(F.col("doc_id").alias("a")), "a", "left_semi")
+    parts = connected_components(known).toDF("doc_id", "part")
+    located = settle(
+        members.join(parts, "doc_id", "left").select(
+            "doc_id", "family", "n_shingles", F.coalesce("part", "doc_id").alias("part")
+        )
     )
-    needed = F.greatest(F.count("*") / TILE_ROWS, F.sum("n_shingles") / TILE_SHINGLES)
-    sizes = members.groupBy("component").agg(F.ceil(needed).cast("int").alias("tiles"))
-    own = F.pmod(F.xxhash64("doc_id"), "tiles").cast("int")
-    others = F.when(F.col("tiles") == 1, F.array(F.lit(0))).otherwise(
-        F.array_except(F.sequence(F.lit(0), F.col("tiles") - 1), F.array("own"))
+    needs = located.groupBy("family", "part").agg(_tiles_needed().alias("need"))
+    shared = needs.groupBy("family").agg(F.ceil(F.sum(F.when(F.col("need") <= 0.5, F.col("need")))).alias("shared"))
+    alone = F.col("need") > 0.5
+    tile = F.struct(
+        F.when(alone, F.col("part")).alias("only"),
+        F.when(alone, F.pmod(F.xxhash64("doc_id"), F.ceil("need")))
+        .otherwise(F.pmod(F.xxhash64("part"), F.col("shared")))
+        .alias("number"),
     )
-    placed = (
-        members.join(sizes, "component")
-        .withColumn("own", own)
-        .select("doc_id", "component", "own", F.explode(others).alias("other"))
-        .select("doc_id", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    tiled = settle(
+        located.join(needs, ["family", "part"]).join(shared, "family").select("doc_id", "family", tile.alias("tile"))
     )
-    schema = "a long, b long"
+    tiles = tiled.groupBy("family").agg(F.collect_set("tile").alias("tiles"))
+    # Not true for two tiles of one part; unknown counts as apart.
+    others = F.filter("tiles", lambda other: F.coalesce(other["only"] != F.col("tile.only"), F.lit(True)))
     return (
-        texts.join(placed, "doc_id")
-        .groupBy("component", "low", "high")
-        .applyInArrow(lambda rows: _links_on_sets(rows, width, percent), schema)
+        tiled.join(tiles, "family")
+        .select("doc_id", "family", "tile", F.explode(others).alias("other"))
+        .select("doc_id", "family", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
     )
 
 

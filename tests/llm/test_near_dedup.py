@@ -45,6 +45,29 @@ def test_crowded_nodes_and_large_families_give_the_same_groups(spark, corpus, mo
     assert groups_of(near_duplicates(docs, 3, 85).collect()) == near_groups(corpus, 3, 85)
 
 
+def test_large_families_of_drifting_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NODE_ROWS", 8)
+    monkeypatch.setattr(near_dedup, "TILE_ROWS", 5)
+    monkeypatch.setattr(near_dedup, "HUBS", 1)
+    texts = {}
+    for family, count in ((1, 60), (2, 25)):
+        words = invented_words(120, family)
+        for step in range(count):
+            # Each copy differs a little from the one before, so that only neighbours are linked.
+            words = edited(words, 2 if step % 20 else 9, 100 * family + step)
+            texts[1000 * family + step] = " ".join(words)
+    docs = spark.createDataFrame([("s", i, "x", text) for i, text in texts.items()], SCHEMA)
+    expected = near_groups(texts, 3, 85)
+    assert 2 < len(set(expected.values())) < 40
+    assert groups_of(near_duplicates(docs, 3, 85).collect()) == expected
+
+
+def test_an_id_with_several_texts_links_them_all(spark):
+    rows = [("s", i, "x", text) for i, text in ((3, "a b c d"), (5, "a b c d"), (5, "k l m n"), (4, "k l m n"), (6, "q r s"))]
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA), 3, 85).collect()
+    assert sorted((row.doc_id, row.component_id) for row in found) == [(3, 3), (4, 3), (5, 3), (5, 3), (6, 6)]
+
+
 def test_odd_rows(spark):
     long_text = " ".join(invented_words(60_000, 5))
     rows = [
