@@ -3,17 +3,19 @@
 Picks are reproducible (see ``crawlframe.functions.picks``), so every fetch
 of a session gets the same proxy and agent without any shuffle by session.
 Cookie jars are folded per (instance, session, host) by a sorted scan that
-keeps only the current jar as state; hot sessions are spread by host.
+keeps only the current jar as state. A busy session is cut into pieces by time,
+and each piece starts with the cookies that the earlier ones left.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlframe.functions.formatting import utc_date
 from crawlframe.functions.picks import pick_slot
+from crawlframe.session import ensure_checkpoint_dir
 from crawlframe.shipping import ship_by_value
 from crawlframe.sizing import broadcast_if_small
 
@@ -24,6 +26,9 @@ UA_TYPES = ("desktop", "mobile")
 # A longer Max-Age (about 3,000 years) says no more than this one.
 MAX_AGE_LIMIT = 100_000_000_000
 
+# Sorts before every time in microseconds.
+BEFORE_ALL = -(1 << 63)
+
 
 def _session_key(col_session: Column, enabled: Column) -> Column:
     return F.when(col_session.isNotNull() & enabled, col_session).otherwise(F.col("rid"))
@@ -227,14 +232,14 @@ def writes_of_jars(jars: DataFrame) -> DataFrame:
 
 
 def _jar_scan(batches):
-    """Per (instance, session, host) in (ts, rid) order: emit the jar each reader sees, then apply its writes."""
+    """Per piece of a jar, in (ts, rid) order: emit the jar each reader sees, then apply its writes."""
     cur = None
     jar: dict[str, tuple] = {}
     for batch in batches:
         d = batch.to_pydict()
         out_rid, out_header = [], []
         for i in range(batch.num_rows):
-            key = (d["instance"][i], d["session_id"][i], d["host"][i])
+            key = (d["jar"][i], d["part"][i])
             if key != cur:
                 cur, jar = key, {}
             ts = d["ts_us"][i]
@@ -253,15 +258,36 @@ def _jar_scan(batches):
         )
 
 
-def attach_cookies(attempts: DataFrame, jars: DataFrame | None = None) -> DataFrame:
+def _cookies_at_start(events: DataFrame) -> DataFrame:
+    """The last write of each cookie before every later piece of its jar, as events of those pieces."""
+    pieces = events.groupBy("jar").agg(F.min("part").alias("first"), F.max("part").alias("last")).where("first < last")
+    writes = events.select("jar", "part", "ts_us", "rid", F.explode("cookies").alias("cookie"))
+    kept = writes.groupBy("jar", "part", F.col("cookie.name").alias("name")).agg(
+        F.max_by("cookie", F.struct("ts_us", "rid", "cookie.pos")).alias("cookie")
+    )
+    following = F.lead("part").over(Window.partitionBy("jar", "name").orderBy("part"))
+    return (
+        kept.join(pieces.select("jar", "last"), "jar")
+        .withColumn("until", F.coalesce(following, "last"))
+        .where("part < until")
+        .select(
+            F.lit(None).cast("string").alias("rid"), "jar", F.lit(BEFORE_ALL).alias("ts_us"), F.lit(False).alias("is_reader"),
+            F.array("cookie").alias("cookies"), F.explode(F.sequence(F.col("part") + 1, "until")).alias("part"),
+        )
+    )
+
+
+def attach_cookies(attempts: DataFrame, jars: DataFrame | None = None, ranges: int | None = None) -> DataFrame:
     """The Cookie header each fetch attempt's session held for its host just before it.
 
     ``attempts`` holds fetched and no_response rows of sticky-cookie
     sessions with ``rid, instance, session_id, url_host, ts, outcome,
     response_headers``. Fetched rows also write their Set-Cookie values,
     which only strictly later rows see. ``jars`` holds the cookies that sessions
-    kept from earlier crawls, as ``cookie_jars`` returns them.
+    kept from earlier crawls, as ``cookie_jars`` returns them. ``ranges`` fixes how many
+    ranges the attempts are cut into; by default Spark chooses.
     """
+    jar = F.struct("instance", "session_id", "host").alias("jar")
     cookies = F.transform(
         parsed_cookies(F.col("response_headers"), F.col("ts")),
         lambda c: F.struct(c["pos"].alias("pos"), c["name"].alias("name"), c["value"].alias("value"),
@@ -281,8 +307,15 @@ def attach_cookies(attempts: DataFrame, jars: DataFrame | None = None) -> DataFr
                 F.lit(False).alias("is_reader"), F.array(kept).alias("cookies"),
             )
         )
-    ordered = events.repartition("instance", "session_id", "host").sortWithinPartitions(
-        "instance", "session_id", "host", "ts_us", "rid"
+    ensure_checkpoint_dir(attempts.sparkSession)
+    cut = (
+        events.select("rid", jar, "ts_us", "is_reader", "cookies")
+        .repartitionByRange(*([ranges] if ranges else []), "jar", "ts_us", "rid")
+        .withColumn("part", F.spark_partition_id())
+        .checkpoint()
+    )
+    ordered = (
+        cut.unionByName(_cookies_at_start(cut)).repartition("jar", "part").sortWithinPartitions("jar", "part", "ts_us", "rid")
     )
     return ordered.mapInArrow(_jar_scan, "rid string, cookie_header string")
 

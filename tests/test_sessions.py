@@ -1,6 +1,7 @@
 """Cookie jars, cookie attachment, session creation and reproducible picks."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +29,28 @@ def test_cookie_set_then_deleted(spark):
     assert got == {"r1": None, "r2": "a=1", "r3": None, "r4": None}
 
 
+def test_a_busy_session_gets_the_same_cookies_in_many_pieces(spark):
+    # Made-up cookies for the test: one jar that changes all the time, and a small one without a host.
+    rng = random.Random(4)
+    rows, expected, jar = [], {}, {}
+    for i in range(400):
+        rid, now = f"r{i:03}", i // 2
+        live = sorted((name, value) for name, (value, until) in jar.items() if until > now)
+        expected[rid] = "; ".join(f"{name}={value}" for name, value in live) or None
+        name, age = rng.choice("abcdefgh"), rng.choice([0, 3, 40, 300])
+        headers = {"Set-Cookie": [f"{name}={i}; Max-Age={age}"]} if rng.random() < 0.3 else None
+        if headers:
+            jar[name] = (str(i), now + age)
+        rows.append((rid, "i", "s", "h", T0 + dt.timedelta(seconds=now), "fetched", headers))
+    for i in range(3):
+        rows.append((f"x{i}", "i", "s", None, T0 + dt.timedelta(seconds=i), "fetched", {"Set-Cookie": [f"k={i}"]}))
+        expected[f"x{i}"] = f"k={i - 1}" if i else None
+    attempts = spark.createDataFrame(rows, ATTEMPTS)
+    for ranges in (1, 9):
+        got = sess.attach_cookies(attempts, ranges=ranges).collect()
+        assert len(got) == len(rows) and {r["rid"]: r["cookie_header"] for r in got} == expected
+
+
 def test_cookie_jar_last_write_and_expiry(spark):
     # Made-up cookies for the test.
     rows = [
