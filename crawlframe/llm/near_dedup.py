@@ -86,8 +86,19 @@ def near_duplicates(
         )
     )
     families = connected_components(_possible_links(distinct, similarity_percent / 100))
+    repeated = settle(
+        sketched.where("n_shingles > 0 and doc_id is not null")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("rows"), F.min("set_key").alias("low"), F.max("set_key").alias("high"))
+        .where("rows > 1")
+    )
+    if not repeated.isEmpty():
+        # Repeated rows would only fill the tasks that compare full texts.
+        again = texts.join(repeated.select("doc_id"), "doc_id", "left_semi").distinct()
+        texts = texts.join(repeated.select("doc_id"), "doc_id", "left_anti").union(again)
     links = _confirmed_links(texts, distinct, families, shingle_words, similarity_percent)
-    components = connected_components(links.union(_links_of_repeated_ids(sketched, distinct)))
+    several = repeated.where("low != high").select("doc_id")
+    components = connected_components(links.union(_links_of_several_texts(several, sketched, distinct)))
 
     first_copies = (
         distinct.select("set_key", F.col("doc_id").alias("id"))
@@ -104,12 +115,11 @@ def near_duplicates(
     )
 
 
-def _links_of_repeated_ids(sketched: DataFrame, distinct: DataFrame) -> DataFrame:
+def _links_of_several_texts(several: DataFrame, sketched: DataFrame, distinct: DataFrame) -> DataFrame:
     """Tie an id that stands for several different texts to the first document of each of them."""
-    sets = sketched.where("n_shingles > 0 and doc_id is not null").select("doc_id", "set_key")
-    several = sets.groupBy("doc_id").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low != high")
     return (
-        sets.join(several.select("doc_id"), "doc_id", "left_semi")
+        sketched.select("doc_id", "set_key")
+        .join(several, "doc_id", "left_semi")
         .distinct()
         .join(distinct.select("set_key", F.col("doc_id").alias("first")), "set_key")
         .select(F.col("first").alias("a"), F.col("doc_id").alias("b"))

@@ -68,6 +68,14 @@ def test_an_id_with_several_texts_links_them_all(spark):
     assert sorted((row.doc_id, row.component_id) for row in found) == [(3, 3), (4, 3), (5, 3), (5, 3), (6, 6)]
 
 
+def test_many_repeated_rows(spark):
+    base = invented_words(100, 3)
+    first, second = " ".join(base), " ".join(edited(base, 1, 4))
+    docs = spark.createDataFrame([("s", 1, "x", first)] * 500 + [("s", 2, "x", second)] * 500, SCHEMA)
+    found = near_duplicates(docs, 3, 85).collect()
+    assert len(found) == 1000 and groups_of(found) == {1: 1, 2: 1}
+
+
 def test_odd_rows(spark):
     long_text = " ".join(invented_words(60_000, 5))
     rows = [
