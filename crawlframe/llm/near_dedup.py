@@ -166,11 +166,14 @@ def _possible_links(distinct: DataFrame, similarity: float) -> DataFrame:
     while True:
         level += 1
         crowded = settle(paths.groupBy("node").count().where(F.col("count") > NODE_ROWS).select("node"))
+        # Each level is written on its own, so that no plan grows with the depth of the trees.
         ties.append(
-            paths.join(crowded, "node", "left_anti")
-            .repartition("node")
-            .sortWithinPartitions("node")
-            .mapInArrow(lambda batches: _ties_in_nodes(batches, similarity - NODE_SLACK), "a long, b long")
+            settle(
+                paths.join(crowded, "node", "left_anti")
+                .repartition("node")
+                .sortWithinPartitions("node")
+                .mapInArrow(lambda batches: _ties_in_nodes(batches, similarity - NODE_SLACK), "a long, b long")
+            )
         )
         if crowded.isEmpty():
             break
