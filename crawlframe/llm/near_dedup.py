@@ -4,10 +4,14 @@ A document is the set of its word shingles. Documents with equal sets are
 joined first, by a fingerprint of the set. The others go down several
 independent trees: at each node a document follows branches chosen by its
 minwise shingles, so that similar documents take a common path. Small nodes
-are compared exhaustively on sketches. A crowded node first ties the
-documents around a random member together and sends only the others further
-down. What was tied is a family of possible duplicates. Within each family the
-full shingle sets decide, for every pair that is not tied together already.
+are compared exhaustively on sketches. In a crowded node most documents share
+the same passages, which say nothing about who resembles whom; there a document
+goes on by the shingles in which it departs from the rest of its node. Those
+that hardly depart meet a few members of the node instead.
+
+Documents that met and agree on their sketches are compared on their full
+shingle sets: small families of them at once, and large families only where
+they met. The work thus grows with the documents, not with the pairs.
 
 With the default of eight root branches, two documents of similarity 0.85
 miss each other at all roots with probability 0.15 ** 8.
@@ -34,17 +38,16 @@ NODE_ROWS = 1024
 # Full sets compared at once: documents, and shingles over all of them.
 TILE_ROWS = 1024
 TILE_SHINGLES = 2_000_000
-# Documents of a family that are compared with all others of it.
+# Documents of a family or of a crowded node that are compared with all others of it.
 HUBS = 8
+# Branches that a document follows out of a crowded node at the first level;
+# each further level has half as many, and one at least.
+BRANCHES = 8
 
-# Least share of equal sketch positions: for a tie inside a small node, for a
-# tie to the chosen member of a crowded node, and for documents so close to
-# that member that their own partners are tied to it as well. An agreement of
-# 64 positions strays by 0.05 from the similarity, so a pair at the threshold
-# lies about four deviations above the first.
-NODE_SLACK = 0.2
-CROWD_SLACK = 0.3
-CORE_SLACK = 0.05
+# How far the share of equal sketch positions may stay below the similarity. An
+# agreement of 64 positions strays by 0.05 from the similarity, so a pair at
+# the threshold lies about four deviations above this.
+SLACK = 0.2
 
 _SEEDS = mix(np.arange(1, 2 * SKETCH + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _FLIPS, _FACTORS = _SEEDS[:SKETCH, None], _SEEDS[SKETCH:, None] | np.uint64(1)
@@ -85,7 +88,7 @@ def near_duplicates(
             F.first("sketch").alias("sketch"),
         )
     )
-    families = connected_components(_possible_links(distinct, similarity_percent / 100))
+    meetings = _meetings(distinct, similarity_percent / 100)
     repeated = settle(
         sketched.where("n_shingles > 0 and doc_id is not null")
         .groupBy("doc_id")
@@ -96,7 +99,7 @@ def near_duplicates(
         # Repeated rows would only fill the tasks that compare full texts.
         again = texts.join(repeated.select("doc_id"), "doc_id", "left_semi").distinct()
         texts = texts.join(repeated.select("doc_id"), "doc_id", "left_anti").union(again)
-    links = _confirmed_links(texts, distinct, families, shingle_words, similarity_percent)
+    links = _confirmed_links(texts, distinct, meetings, shingle_words, similarity_percent)
     several = repeated.where("low != high").select("doc_id")
     components = connected_components(links.union(_links_of_several_texts(several, sketched, distinct)))
 
@@ -156,68 +159,103 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
         )
 
 
-def _possible_links(distinct: DataFrame, similarity: float) -> DataFrame:
-    """Pairs that tie documents together which may be similar, found on tree paths."""
+def _meetings(distinct: DataFrame, similarity: float) -> DataFrame:
+    """Documents that met on tree paths and agree on their sketches: ``meeting`` and ``doc_id``."""
     paths = distinct.select(F.posexplode("roots").alias("branch", "least"), "doc_id", "sketch").select(
         F.xxhash64("branch", "least").alias("node"), "doc_id", "sketch"
     )
-    ties = []
-    level = 0
+    found = []
+    branches = BRANCHES
     while True:
-        level += 1
-        crowded = settle(paths.groupBy("node").count().where(F.col("count") > NODE_ROWS).select("node"))
+        paths = settle(paths)
+        crowded = settle(paths.groupBy("node").count().where(F.col("count") > NODE_ROWS))
         # Each level is written on its own, so that no plan grows with the depth of the trees.
-        ties.append(
+        found.append(
             settle(
                 paths.join(crowded, "node", "left_anti")
                 .repartition("node")
                 .sortWithinPartitions("node")
-                .mapInArrow(lambda batches: _ties_in_nodes(batches, similarity - NODE_SLACK), "a long, b long")
+                .mapInArrow(lambda batches: _groups_in_nodes(batches, similarity - SLACK), "meeting long, doc_id long")
             )
         )
         if crowded.isEmpty():
             break
-        crowd = paths.join(crowded, "node", "left_semi")
-        member = F.min_by(F.struct("doc_id", "sketch"), F.xxhash64("doc_id", F.lit(level)))
-        measured = settle(
-            crowd.join(crowd.groupBy("node").agg(member.alias("member")), "node")
-            .select("node", "doc_id", "sketch", F.col("member.doc_id").alias("near"), F.col("member.sketch").alias("other"))
-            .mapInArrow(_agreement, "node long, doc_id long, sketch binary, near long, agreement double")
+        crowd = paths.join(crowded.select("node"), "node", "left_semi")
+        hubs = [F.min_by(F.struct("doc_id", "sketch"), F.xxhash64("doc_id", F.lit(turn))) for turn in range(HUBS)]
+        chosen = crowd.groupBy("node").agg(F.array(*hubs).alias("hubs")).join(crowded, "node")
+        tiles = F.ceil(F.col("count") / NODE_ROWS).cast("long")
+        chosen = chosen.select(
+            "node", tiles.alias("tiles"), F.col("hubs.doc_id").alias("hubs"), F.col("hubs.sketch").alias("hub_sketches")
         )
-        ties.append(measured.where(F.col("agreement") >= similarity - CROWD_SLACK).select("doc_id", "near"))
-        # Two branches per level, at positions that depend on the node.
-        position = F.pmod(F.xxhash64("node", "branch"), F.lit(SKETCH)).cast("int")
-        paths = (
-            measured.where(F.col("agreement") < similarity - CORE_SLACK)
-            .select("node", "doc_id", "sketch", F.explode(F.array(F.lit(0), F.lit(1))).alias("branch"))
-            .withColumn("position", position)
-            .select(
-                F.xxhash64("node", "position", F.substr("sketch", F.col("position") + 1, F.lit(1))).alias("node"),
-                "doc_id",
-                "sketch",
+        followed = settle(
+            crowd.join(settle(chosen), "node").mapInArrow(
+                lambda batches, most=branches: _leave_crowd(batches, similarity - SLACK, most),
+                "node long, doc_id long, sketch binary, tiles long, hub long, nodes array<long>",
             )
         )
-    links = ties[0]
-    for more in ties[1:]:
-        links = links.union(more)
-    return links
+        # Each node cuts its documents anew, so that they meet different company.
+        tile = F.xxhash64("node", "hub", F.pmod(F.xxhash64("doc_id", "node"), "tiles"))
+        found.append(
+            followed.where("hub is not null")
+            .select(tile.alias("meeting"), F.explode(F.array("doc_id", "hub")).alias("doc_id"))
+            .distinct()
+        )
+        paths = followed.select(F.explode("nodes").alias("node"), "doc_id", "sketch")
+        branches = max(1, branches // 2)
+    meetings = found[0]
+    for more in found[1:]:
+        meetings = meetings.union(more)
+    return settle(meetings) if len(found) > 1 else meetings
+
 
+def _leave_crowd(batches: Iterator[pa.RecordBatch], least: float, most: int) -> Iterator[pa.RecordBatch]:
+    """The first hub of its crowded node that a document agrees with, and the nodes that it goes on to.
 
-def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Share of sketch positions in which a document agrees with the chosen member of its node."""
+    A position in which most hubs agree tells the documents of the node not
+    apart. Of the others, each node has an order of its own, and a document
+    takes its first ones. Down a path the positions differ, so it has an end.
+    """
+    positions = np.arange(SKETCH, dtype=np.uint64) << np.uint64(8)
     for batch in batches:
-        own, other = (_matrix(batch.column(name)) for name in ("sketch", "other"))
-        shares = pa.array((own == other).mean(axis=1), pa.float64())
-        kept = [batch.column(name) for name in ("node", "doc_id", "sketch", "near")]
-        yield pa.RecordBatch.from_arrays([*kept, shares], ["node", "doc_id", "sketch", "near", "agreement"])
+        nodes, first, which = np.unique(batch.column("node").to_numpy(), return_index=True, return_inverse=True)
+        ids = batch.column("doc_id").to_numpy()
+        own = _matrix(batch.column("sketch"))
+        firsts = pa.array(first)
+        hub_ids = np.array(batch.column("hubs").take(firsts).to_pylist(), dtype=np.int64).reshape(-1, HUBS)
+        sketches = batch.column("hub_sketches").take(firsts).to_pylist()
+        hubs = np.frombuffer(b"".join(b"".join(row) for row in sketches), dtype=np.uint8).reshape(-1, HUBS, SKETCH)
+
+        near = np.zeros(len(ids), dtype=np.int64)
+        alone = np.ones(len(ids), dtype=bool)
+        for turn in range(HUBS):
+            agrees = alone & ((own == hubs[which, turn]).mean(axis=1) >= least)
+            near[agrees] = hub_ids[which[agrees], turn]
+            alone &= ~agrees
+        alone |= near == ids
+
+        votes = (hubs[:, :, None] == hubs[:, None]).sum(axis=2)
+        usual = np.take_along_axis(hubs, votes.argmax(axis=1)[:, None], axis=1)[:, 0]
+        marks = mix((positions + own) ^ mix(nodes.view(np.uint64))[which, None])
+        marks[own == usual[which]] = np.iinfo(np.uint64).max
+        marks = np.sort(marks, axis=1)[:, :most]
+        taken = marks != np.iinfo(np.uint64).max
+        ends = np.concatenate([[0], np.cumsum(taken.sum(axis=1))]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [
+                *(batch.column(name) for name in ("node", "doc_id", "sketch", "tiles")),
+                pa.array(near, pa.int64(), mask=alone),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(marks[taken].view(np.int64))),
+            ],
+            ["node", "doc_id", "sketch", "tiles", "hub", "nodes"],
+        )
 
 
 def _matrix(sketches: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(sketches.to_pylist()), dtype=np.uint8).reshape(-1, SKETCH)
 
 
-def _ties_in_nodes(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Compare all documents of each node; rows come sorted by node."""
+def _groups_in_nodes(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Compare all documents of each node on their sketches; rows come sorted by node."""
     held: pa.Table | None = None
     for batch in batches:
         rows = pa.Table.from_batches([batch])
@@ -226,12 +264,12 @@ def _ties_in_nodes(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[
         # The last node may go on in the next batch.
         whole = int(np.searchsorted(nodes == nodes[-1], True)) if len(nodes) else 0
         held = rows.slice(whole)
-        yield _node_ties(rows.slice(0, whole), least)
+        yield _node_groups(rows.slice(0, whole), least)
     if held is not None:
-        yield _node_ties(held, least)
+        yield _node_groups(held, least)
 
 
-def _node_ties(rows: pa.Table, least: float) -> pa.RecordBatch:
+def _node_groups(rows: pa.Table, least: float) -> pa.RecordBatch:
     nodes = rows.column("node").to_numpy()
     ids = rows.column("doc_id").to_numpy()
     bounds = np.flatnonzero(np.concatenate([[True], nodes[1:] != nodes[:-1], [True]])) if len(nodes) else np.zeros(1, int)
@@ -239,7 +277,7 @@ def _node_ties(rows: pa.Table, least: float) -> pa.RecordBatch:
     sketches = np.zeros((len(nodes), SKETCH), dtype=np.uint8)
     if shared.any():
         sketches[shared] = _matrix(rows.column("sketch").combine_chunks().filter(pa.array(shared)))
-    sources, targets = [], []
+    meetings, members = [], []
     enough = int(np.ceil(least * SKETCH))
     for first, last in zip(bounds[:-1], bounds[1:], strict=True):
         if last - first == 1:
@@ -247,17 +285,17 @@ def _node_ties(rows: pa.Table, least: float) -> pa.RecordBatch:
         block = sketches[first:last]
         if last - first == 2:
             if np.count_nonzero(block[0] == block[1]) >= enough:
-                sources.append(ids[first : first + 1]), targets.append(ids[first + 1 : last])
+                meetings.append(nodes[[first, first]]), members.append(ids[first:last])
             continue
         equal = np.zeros((last - first, last - first), dtype=np.uint8)
         for column in block.T:
             equal += column[:, None] == column
         roots = group_roots(equal >= enough)
-        tied = np.flatnonzero(roots != np.arange(last - first))
-        sources.append(ids[first + roots[tied]]), targets.append(ids[first + tied])
+        tied = np.flatnonzero(np.bincount(roots, minlength=last - first)[roots] > 1)
+        meetings.append(nodes[first] + roots[tied]), members.append(ids[first + tied])
     empty = [np.zeros(0, dtype=np.int64)]
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate(side or empty), pa.int64()) for side in (sources, targets)], ["a", "b"]
+        [pa.array(np.concatenate(side or empty), pa.int64()) for side in (meetings, members)], ["meeting", "doc_id"]
     )
 
 
@@ -274,19 +312,22 @@ def group_roots(linked: np.ndarray) -> np.ndarray:
 
 
 def _confirmed_links(
-    texts: DataFrame, distinct: DataFrame, families: DataFrame, width: int, percent: int
+    texts: DataFrame, distinct: DataFrame, meetings: DataFrame, width: int, percent: int
 ) -> DataFrame:
-    """Links between documents of one family, decided on their full shingle sets.
+    """Links between documents that met, decided on their full shingle sets.
 
-    A family is cut into tiles. First every tile is compared within itself and
-    with a few hubs of its family, which already ties most near copies
-    together. Then only tiles with documents that are still apart meet.
+    Documents that are tied together by meetings are a family. A small family
+    is compared at once. A large one is cut into tiles, each compared within
+    itself and with a few hubs of the family, which already ties most near
+    copies together. Then the meetings of documents that are still apart decide.
     """
+    firsts = meetings.groupBy("meeting").agg(F.min("doc_id").alias("a"))
+    families = connected_components(meetings.join(firsts, "meeting").select("a", F.col("doc_id").alias("b")))
     members = settle(
         distinct.select("doc_id", "n_shingles").join(families.toDF("doc_id", "family"), "doc_id")
     )
     hubs = F.array(*[F.min_by("doc_id", F.xxhash64("doc_id", F.lit(turn))) for turn in range(HUBS)])
-    sizes = settle(members.groupBy("family").agg(F.ceil(_tiles_needed()).cast("int").alias("tiles"), hubs.alias("hubs")))
+    sizes = settle(members.groupBy("family").agg(_tiles_needed().alias("tiles"), hubs.alias("hubs")))
     every = F.sequence(F.lit(0), F.col("tiles") - 1)
     own = F.array(F.pmod(F.xxhash64("doc_id"), "tiles").cast("int"))
     placed = members.join(sizes, "family").select(
@@ -301,45 +342,39 @@ def _confirmed_links(
     if large.isEmpty():
         return compared(placed)
     links = settle(compared(placed))
-    return links.union(compared(_tiles_apart(members.join(large, "family", "left_semi"), links)))
+    return links.union(compared(_meetings_apart(members.join(large, "family", "left_semi"), meetings, links)))
 
 
 def _tiles_needed() -> F.Column:
-    return F.greatest(F.count("*") / TILE_ROWS, F.sum("n_shingles") / TILE_SHINGLES)
+    return F.ceil(F.greatest(F.count("*") / TILE_ROWS, F.sum("n_shingles") / TILE_SHINGLES)).cast("int")
 
 
-def _tiles_apart(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs of tiles that hold documents of one family which ``links`` do not tie together yet.
+def _meetings_apart(members: DataFrame, meetings: DataFrame, links: DataFrame) -> DataFrame:
+    """Places of the documents in those meetings that ``links`` do not tie together yet.
 
-    A large part that is tied together gets tiles of its own, and these need
-    not meet each other. Small parts share tiles.
+    A meeting of long documents is cut into tiles, and each two of them meet.
     """
-    known = links.join(members.select(F.col("doc_id").alias("a")), "a", "left_semi")
-    parts = connected_components(known).toDF("doc_id", "part")
+    parts = connected_components(links.join(members.select(F.col("doc_id").alias("a")), "a", "left_semi"))
     located = settle(
-        members.join(parts, "doc_id", "left").select(
-            "doc_id", "family", "n_shingles", F.coalesce("part", "doc_id").alias("part")
-        )
-    )
-    needs = located.groupBy("family", "part").agg(_tiles_needed().alias("need"))
-    shared = needs.groupBy("family").agg(F.ceil(F.sum(F.when(F.col("need") <= 0.5, F.col("need")))).alias("shared"))
-    alone = F.col("need") > 0.5
-    tile = F.struct(
-        F.when(alone, F.col("part")).alias("only"),
-        F.when(alone, F.pmod(F.xxhash64("doc_id"), F.ceil("need")))
-        .otherwise(F.pmod(F.xxhash64("part"), F.col("shared")))
-        .alias("number"),
+        meetings.join(members, "doc_id")
+        .join(parts.toDF("doc_id", "part"), "doc_id", "left")
+        .select("meeting", "doc_id", "n_shingles", F.coalesce("part", "doc_id").alias("part"))
     )
-    tiled = settle(
-        located.join(needs, ["family", "part"]).join(shared, "family").select("doc_id", "family", tile.alias("tile"))
+    # Many documents meet in the same company at several nodes; once is enough.
+    company = [F.count("*").alias("rows"), F.bit_xor(F.xxhash64("doc_id")).alias("who")]
+    apart = (
+        located.groupBy("meeting")
+        .agg(F.min("part").alias("low"), F.max("part").alias("high"), _tiles_needed().alias("tiles"), *company)
+        .where("low < high")
+        .groupBy("rows", "who")
+        .agg(F.min(F.struct("meeting", "tiles")).alias("one"))
+        .select("one.*")
     )
-    tiles = tiled.groupBy("family").agg(F.collect_set("tile").alias("tiles"))
-    # Not true for two tiles of one part; unknown counts as apart.
-    others = F.filter("tiles", lambda other: F.coalesce(other["only"] != F.col("tile.only"), F.lit(True)))
+    own = F.pmod(F.xxhash64("doc_id"), "tiles").cast("int")
     return (
-        tiled.join(tiles, "family")
-        .select("doc_id", "family", "tile", F.explode(others).alias("other"))
-        .select("doc_id", "family", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
+        located.join(apart, "meeting")
+        .select("meeting", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
+        .select("meeting", "doc_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
 
 

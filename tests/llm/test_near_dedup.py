@@ -62,6 +62,28 @@ def test_large_families_of_drifting_copies(spark, monkeypatch):
     assert groups_of(near_duplicates(docs, 3, 85).collect()) == expected
 
 
+def test_work_grows_with_the_documents_where_pages_share_passages(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NODE_ROWS", 10)
+    monkeypatch.setattr(near_dedup, "TILE_ROWS", 10)
+    compared = spark.sparkContext.accumulator(0)
+    compare = near_dedup._links_on_sets
+
+    def counted(rows, width, percent):
+        compared.add(len(rows))
+        return compare(rows, width, percent)
+
+    monkeypatch.setattr(near_dedup, "_links_on_sets", counted)
+    frame, texts = invented_words(150, 1), {}
+    for page in range(2000):
+        texts[page] = frame + invented_words(50, 10 + page)
+    for page in range(0, 200, 10):
+        texts[2000 + page] = edited(texts[page], 4, page)
+    docs = spark.createDataFrame([("s", i, "x", " ".join(words)) for i, words in texts.items()], SCHEMA)
+    found = groups_of(near_duplicates(docs, 3, 80).collect())
+    assert found == {i: i - 2000 if i >= 2000 else i for i in texts}
+    assert compared.value < 50 * len(texts)
+
+
 def test_an_id_with_several_texts_links_them_all(spark):
     rows = [("s", i, "x", text) for i, text in ((3, "a b c d"), (5, "a b c d"), (5, "k l m n"), (4, "k l m n"), (6, "q r s"))]
     found = near_duplicates(spark.createDataFrame(rows, SCHEMA), 3, 85).collect()
