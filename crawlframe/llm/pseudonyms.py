@@ -191,6 +191,56 @@ KINDS: dict[str, tuple[str, Callable[[str, Permuter], str | None]]] = {
     "account": (r"(?<![\w-])(?:\d{3}-\d{2}-\d{4}|\d{9,})(?![\w-])", _account),
 }
 
+# Characters of an account number by country, and digits of a phone number
+# after the country code, where the numbering plan has a single length.
+IBAN_LENGTHS = dict(
+    AD=24, AE=23, AL=28, AT=20, AZ=28, BA=20, BE=16, BG=22, BH=22, BI=27, BR=29, BY=28, CH=21, CR=22, CY=28, CZ=24, DE=22,
+    DJ=27, DK=18, DO=28, EE=20, EG=29, ES=24, FI=18, FK=18, FO=18, FR=27, GB=22, GE=22, GI=23, GL=18, GR=27, GT=28, HR=21,
+    HU=28, IE=22, IL=23, IQ=23, IS=26, IT=27, JO=30, KW=30, KZ=20, LB=28, LC=32, LI=21, LT=20, LU=20, LV=21, LY=25, MC=27,
+    MD=24, ME=22, MK=19, MN=20, MR=27, MT=31, MU=30, NI=28, NL=18, NO=15, OM=23, PK=24, PL=28, PS=29, PT=25, QA=29, RO=24,
+    RS=22, RU=33, SA=24, SC=31, SD=18, SE=24, SI=19, SK=24, SM=27, SO=23, ST=25, SV=28, TL=23, TN=24, TR=26, UA=29, VA=22,
+    VG=24, XK=20, YE=30,
+)
+PHONE_LENGTHS = {"1": 10, "7": 10, "33": 9, "34": 9, "41": 9, "45": 8, "47": 8, "48": 9, "61": 9, "86": 11, "91": 10}
+
+
+def _beginnings(text: str) -> dict[int, int]:
+    """Where a match can end, by the letters and digits up to there; the longest comes first."""
+    ends = [m.end() for m in re.finditer(r"[A-Za-z0-9]+", text)]
+    return {sum(map(str.isalnum, text[:end])): end for end in reversed(ends)}
+
+
+def _iban_end(text: str) -> int:
+    end = _beginnings(text).get(IBAN_LENGTHS.get(text[:2]), len(text))
+    plain = text[:end].replace(" ", "")
+    return end if iban_digits(plain[:2], plain[4:]) == plain[2:4] else len(text)
+
+
+def _card_end(text: str) -> int:
+    """The end of the card number: of its usual length, or else the longest one whose check digit is right."""
+    ends = _beginnings(text)
+    usual = 15 if text[:2] in ("34", "37") else 16 if text[0] in "245" else 0
+    for length in sorted(ends, key=lambda n: (n != usual, -n)):
+        digits = re.sub(r"\D", "", text[: ends[length]])
+        if length >= 13 and luhn_digit(digits[:-1]) == digits[-1]:
+            return ends[length]
+    return len(text)
+
+
+def _phone_end(text: str) -> int:
+    ends = _beginnings(text)
+    if not text.startswith("+"):
+        # Area, exchange and line.
+        form = re.match(r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)", text)
+        return form.end() if form else len(text)
+    digits = re.sub(r"\D", "", text)
+    code = next((digits[:n] for n in (1, 2) if digits[:n] in PHONE_LENGTHS), None)
+    return ends.get(len(code) + PHONE_LENGTHS[code], len(text)) if code else len(text)
+
+
+# How much of a match is the value; what follows it can be a value of its own.
+ENDS: dict[str, Callable[[str], int]] = {"iban": _iban_end, "card": _card_end, "phone": _phone_end}
+
 # No kind lacks all of these characters, so most texts need only one quick look.
 _SIGNS = re.compile(r"[0-9@=:]")
 
@@ -209,18 +259,16 @@ def pseudonymise(text: str, permuter: Permuter, pattern: re.Pattern[str]) -> tup
     """The text with pseudonyms, and how many values were replaced."""
     if not _SIGNS.search(text):
         return text, 0
-    count = 0
-
-    def replaced(match: re.Match[str]) -> str:
-        nonlocal count
+    count = done = 0
+    parts = []
+    while match := pattern.search(text, done):
         kind = next(name for name in KINDS if match[name] is not None)
-        new = KINDS[kind][1](match[0], permuter)
-        if new is None:
-            return match[0]
-        count += 1
-        return new
-
-    return pattern.sub(replaced, text), count
+        value = match[0][: ENDS.get(kind, len)(match[0])]
+        new = KINDS[kind][1](value, permuter)
+        count += new is not None
+        parts += [text[done : match.start()], value if new is None else new]
+        done = match.start() + len(value)
+    return "".join([*parts, text[done:]]), count
 
 
 def pseudonymise_texts(docs: DataFrame, key: str, text_col: str = "text", count_col: str | None = None) -> DataFrame:

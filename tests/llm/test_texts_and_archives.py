@@ -58,6 +58,20 @@ def test_pseudonyms_keep_format_and_checks():
     assert pseudonymise(text, Permuter(b"other"), _pattern())[0] != new
 
 
+def test_numbers_behind_a_value_do_not_change_its_pseudonym():
+    # All values are made up for the test.
+    card = "4111 1111 1111 111"
+    card += luhn_digit(card.replace(" ", ""))
+    iban = f"BE{iban_digits('BE', '096123456769')} 0961 2345 6769"
+    cases = [("+1 (826) 555-4081", " 190"), ("(826) 555-4081", " 22"), (card, " 123"), (card, " 12/27"), (iban, " BIC"), (iban, f" {iban}")]
+    for value, behind in cases:
+        alone, _ = pseudonymise(value, Permuter(b"key"), _pattern())
+        new, count = pseudonymise(f"See {value}{behind}.", Permuter(b"key"), _pattern())
+        assert alone != value
+        assert new == f"See {alone}{behind.replace(value, alone)}."
+        assert count == 1 + (value in behind)
+
+
 def test_clean_texts_and_other_columns_stay(spark):
     rows = [(1, "Version 3, 2021: 12 apples at 3.50", "a", 1), (2, None, None, None), (None, "", "b", 2), (3, "x" * 100_000, "c", 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, found string, c0 int")
