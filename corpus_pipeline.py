@@ -24,6 +24,9 @@ from crawlframe.session import ensure_checkpoint_dir
 
 # Documents are rejected from this toxicity score on.
 TOXIC_SCORE = 0.5
+# Documents are dropped for a benchmark item of which they hold so many words
+# at least; shorter passages are everyday phrases.
+LEAKED_WORDS = 8
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -52,8 +55,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold benchmark items."""
-    return without(docs, leaked_items(docs, read(spark, data_dir, "benchmark")))
+    """Drop documents that hold ``LEAKED_WORDS`` or more words of a leaked benchmark item."""
+    leaks = leaked_items(docs, read(spark, data_dir, "benchmark"))
+    return without(docs, leaks.where(F.col("covered_words") >= LEAKED_WORDS))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -56,8 +56,8 @@ def leaked_items(
 
     Returns ``doc_id``, ``item_id``, ``item_words``, ``covered_words``,
     ``coverage`` and ``tiles`` for items covered by at least ``coverage``. Case
-    and marks between words do not matter. An item shorter than ``tile_words``
-    must occur as a whole.
+    and marks between words do not matter. An item shorter than two tiles must
+    occur as a whole, since clean texts hold most words of a short question.
 
     Null, empty and wordless texts on either side match nothing. A document row
     without an id is reported with a null id; repeated rows are reported each.
@@ -82,7 +82,7 @@ def _leaks(docs: DataFrame, items: DataFrame, tile_words: int, coverage: float)
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
             for index, marks in zip(shared.value, filters, strict=True):
-                yield _found(ids, batch.column("text"), index, marks, coverage)
+                yield _found(ids, batch.column("text"), index, marks, tile_words, coverage)
 
     schema = "doc_id long, item_id long, item_words int, covered_words int, coverage double, tiles int"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, schema)
@@ -112,7 +112,7 @@ def build_indexes(item_ids: list[int | None], texts: pa.Array, tile_words: int)
 
 
 def _found(
-    ids: list[int | None], texts: pa.Array, index: SeedIndex, marks: np.ndarray, coverage: float
+    ids: list[int | None], texts: pa.Array, index: SeedIndex, marks: np.ndarray, tile_words: int, coverage: float
 ) -> pa.RecordBatch:
     rows = []
     first_text = 0
@@ -139,7 +139,7 @@ def _found(
             tiles = string_tiles(starts[first:last], places[first:last], index.width)
             covered = sum(length for _, _, length in tiles)
             total = int(index.item_words[item])
-            if covered >= coverage * total:
+            if covered >= (total if total < 2 * tile_words else coverage * total):
                 doc = ids[first_text + owners[first]]
                 rows.append((doc, index.item_ids[item], total, covered, covered / total, len(tiles)))
         first_text += len(text_bounds) - 1

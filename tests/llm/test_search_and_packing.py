@@ -61,6 +61,14 @@ def test_leaks_in_any_order(spark):
     assert leaked_items(docs, spark.createDataFrame([], "item_id long, text string")).collect() == []
 
 
+def test_short_items_must_occur_as_a_whole(spark):
+    texts = [(1, "So what is the capital of Germany?"), (2, "Now: what is the capital of France?"), (3, "France")]
+    items = [(10, "What is the capital of France"), (11, "France")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = leaked_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(2, 10), (2, 11), (3, 11)}
+
+
 def test_tiles_do_not_overlap():
     import numpy as np
 
