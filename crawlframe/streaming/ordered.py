@@ -21,6 +21,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,22 +36,27 @@ def _path(*parts: str) -> str:
     return posixpath.join(*parts)
 
 
+def _read_written(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The rows in ``folder``, or None where nothing was written; a failed read is an error."""
+    try:
+        return spark.read.parquet(folder)
+    except AnalysisException as error:
+        # The second stands for a folder without data files.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_batches(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
     """Union of the per-batch snapshots in ``folder`` (``batch=<id>``), optionally only earlier batches."""
-    try:
-        df = spark.read.parquet(folder)
-    except Exception:  # nothing written yet
-        return None
-    if before is not None:
+    df = _read_written(spark, folder)
+    if df is not None and before is not None:
         df = df.where(F.col("batch") < before)
     return df
 
 
 def read_batch(spark: SparkSession, folder: str, batch: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(_path(folder, f"batch={batch}"))
-    except Exception:
-        return None
+    return _read_written(spark, _path(folder, f"batch={batch}"))
 
 
 def write_batch(df: DataFrame, folder: str, batch: int, partition_by: tuple[str, ...] = ()) -> None:

@@ -6,11 +6,12 @@ import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from crawlframe.plans import routing as batch_jobs
 from crawlframe.streaming.jobs import CounterDeltas, RoutedStream, complete_rows
-from crawlframe.streaming.ordered import OrderedRequests
+from crawlframe.streaming.ordered import OrderedRequests, read_batch, read_batches
 
 from brute_force import kept_rows, late_rids, route
 
@@ -83,6 +84,19 @@ def test_batch_route_unchanged_by_streaming_helpers(spark, sf001):
     assert batch_jobs.route_crawl_batch(spark, sf001).count() == 3200
 
 
+def test_unreadable_state_is_an_error(spark, tmp_path):
+    folder = tmp_path / "state"
+    assert read_batches(spark, str(folder)) is None and read_batch(spark, str(folder), 0) is None
+    (folder / "batch=0").mkdir(parents=True)
+    assert read_batches(spark, str(folder)) is None and read_batch(spark, str(folder), 0) is None
+    # Made up for the test: not a Parquet file.
+    (folder / "batch=0" / "part-0.parquet").write_bytes(b"damaged file, not Parquet")
+    with pytest.raises(Exception, match="(?i)footer|parquet"):
+        read_batches(spark, str(folder))
+    with pytest.raises(Exception, match="(?i)footer|parquet"):
+        read_batch(spark, str(folder), 0)
+
+
 def test_late_rows_reported(spark, tmp_path):
     folder = tmp_path / "data"
     t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
