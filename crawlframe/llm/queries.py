@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import posixpath
+import string
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,10 @@ from pyspark.sql import functions as F
 
 from crawlframe.llm.classifiers import held_out
 from crawlframe.llm.decontaminate import leaked_items
+from crawlframe.llm.exact_dedup import exact_duplicates
+from crawlframe.llm.hard_negatives import hard_negatives
 from crawlframe.llm.language_id import fit_language_id, predict_language
+from crawlframe.llm.manifest import leaf_digest, merkle_manifest
 from crawlframe.llm.near_dedup import near_duplicates
 from crawlframe.llm.packing import pack_sequences
 from crawlframe.llm.pseudonyms import pseudonymise_texts
@@ -99,3 +103,35 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     history = capture_index(spark, folder)
     first = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return history.select(*first, "url_key", "captured_at", "range_no", "place")
+
+
+def group_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that are equal but for white space, and which of each group stays."""
+    groups = exact_duplicates(read(spark, data_dir, "documents"))
+    return groups.withColumnRenamed("digest", "text_sha256")
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, with every seventh label moved on by one.
+
+    The moved labels stand in for labelling errors, which make true neighbours look like negatives.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read(spark, data_dir, "embeddings").withColumn("label", label)
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def verify_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash all documents into one root, then check them with every fifth text changed to lower case."""
+    docs = read(spark, data_dir, "documents")
+    upper, lower = string.ascii_uppercase, string.ascii_lowercase
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.translate("text", upper, lower))
+    row = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select(
+        F.col("source").alias("tree"),
+        F.col("doc_id").cast("long").alias("id"),
+        leaf_digest(*row, F.col("text")).alias("leaf"),
+        leaf_digest(*row, F.coalesce(changed, F.col("text"))).alias("current"),
+    )
+    names = ["leaf", "subroot", "root", F.col("proof").alias("proof_sha256"), "folded_root", "verified"]
+    return merkle_manifest(leaves).select(F.col("id").alias("doc_id"), *names)
