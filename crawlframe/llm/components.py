@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from crawlframe.llm.lineage import settle
 
+# Edges that one task of a round works on.
+TASK_ROWS = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node that has an edge with the smallest node it can reach.
@@ -23,7 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while (now := _fingerprint(links)) != before:
         before = now
-        links = settle(_small_star(_large_star(links)))
+        # A small graph would otherwise leave thousands of tiny files in every round.
+        tasks = 1 + now[0] // TASK_ROWS
+        links = settle(_small_star(_large_star(links.coalesce(tasks))).coalesce(tasks))
     roots = links.select(F.col("b").alias("id"), F.col("a").alias("component"))
     return roots.union(roots.select("component", "component").distinct())
 

@@ -41,8 +41,9 @@ TILE_SHINGLES = 2_000_000
 # Documents of a family or of a crowded node that are compared with all others of it.
 HUBS = 8
 # Branches that a document follows out of a crowded node at the first level;
-# each further level has half as many, and one at least.
-BRANCHES = 8
+# each further level has half as many, and one at least. Documents that share
+# much with a crowd are in such nodes at most of their roots, and try anew at each.
+BRANCHES = 3
 
 # How far the share of equal sketch positions may stay below the similarity. An
 # agreement of 64 positions strays by 0.05 from the similarity, so a pair at
@@ -167,7 +168,6 @@ def _meetings(distinct: DataFrame, similarity: float) -> DataFrame:
     found = []
     branches = BRANCHES
     while True:
-        paths = settle(paths)
         crowded = settle(paths.groupBy("node").count().where(F.col("count") > NODE_ROWS))
         # Each level is written on its own, so that no plan grows with the depth of the trees.
         found.append(
