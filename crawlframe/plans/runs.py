@@ -17,8 +17,8 @@ from pyspark.sql.types import MapType
 from crawlframe.operators import cache as cache_ops
 from crawlframe.operators import reports
 from crawlframe.operators.counters import instance_counters
-from crawlframe.operators import pages as page_ops
 from crawlframe.operators import sessions as sess
+from crawlframe.plans import pages as page_jobs
 from crawlframe.plans.context import Crawl
 from crawlframe.plans.sessions import assigned, cookies_of, jars_after, write_request_log_rows
 from crawlframe.sources.requests import normalise_requests, write_ingested
@@ -135,9 +135,15 @@ def run_export(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 
 
 def run_page_records(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    pages = Crawl(spark, data_dir).table("saved_pages")
-    path = posixpath.join(out_dir, "records", f"batch={batch_id_of(pages)}")
-    write_json_lines(page_ops.page_records(page_ops.parsed(pages)), path)
+    """Scraped records as JSON lines: one per saved page, one per quote, and one per stored response."""
+    crawl = Crawl(spark, data_dir)
+    saved, answered = (batch_id_of(crawl.table(name)) for name in ("saved_pages", "crawl_responses"))
+    for name, job, batch in (
+        ("records", page_jobs.extract_page_records, saved),
+        ("items", page_jobs.scrape_page_items, saved),
+        ("replayed", page_jobs.replay_scraper, answered),
+    ):
+        write_json_lines(job(spark, data_dir), posixpath.join(out_dir, name, f"batch={batch}"))
 
 
 def run_sessions(spark: SparkSession, data_dir: str, out_dir: str, snapshot_id: str) -> None:

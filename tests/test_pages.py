@@ -1,10 +1,14 @@
 """Saved-page parsing, link graph, pager chains and frontier on hand-made pages."""
 
 import datetime as dt
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
+from crawlframe.functions.markup import Page, compile_selector
 from crawlframe.operators import pages as ops
+from crawlframe.plans import cache as cache_jobs
 from crawlframe.plans import pages as jobs
 
 from oracle import assert_same, duck
@@ -43,7 +47,7 @@ def test_links_and_records(spark):
         (7, "proto", "https://other.example/p"),
         (8, "Next", "https://h.example/a/b/page-2.html#top"),
     ]
-    rec = ops.page_records(parsed).first()
+    rec = ops.page_records(df).first()
     assert rec["title"] == "Café & co" and rec["heading"] == "Main title" and rec["footer"] == "foot ©"
     assert rec["nav_links"] == ["Home", "About", "Rel & more"]
 
@@ -71,12 +75,71 @@ def test_link_graph_and_inbound(spark):
     assert inbound == {"https://h.example/b": (1, 2), "https://h.example/a": (1, 2)}
 
 
-def test_frontier_excludes_visited_and_foreign_hosts(spark):
-    a = '<a href="/b">b</a><a href="https://elsewhere.example/z">z</a><a href="/seen">s</a><a href="mailto:q@h">m</a>'
-    df = pages_df(spark, [(1, "https://h.example/a", 0, a)])
-    requested = spark.createDataFrame([("https://H.example/seen#frag",)], "url string")
-    got = {r["url"]: r["depth"] for r in ops.frontier(ops.extract_links(ops.parsed(df)), df, requested).collect()}
-    assert got == {"https://h.example/b": 1}
+def test_frontier_by_depth(spark):
+    # Made-up pages: one saved, and answers that lead on from what it links to.
+    a = ('<a href="HTTPS://H.example/B">b</a><a href="https://elsewhere.example/z">z</a><a href="/seen">s</a>'
+         '<a href="mailto:q@h">m</a><a href="/picture">p</a>')
+    df = pages_df(spark, [(1, "https://h.example/a", 0, a), (2, "https://h.example/empty", 0, None)])
+    requested = spark.createDataFrame(
+        [("r1", "https://H.example/seen#frag"), ("r2", "https://h.example/seen"), ("r3", "https://h.example/unlinked"),
+         ("r4", "https://h.example/picture"), ("r4", "https://h.example/picture")], "rid string, url string")
+    html, image = {"content-TYPE": ["Text/HTML; charset=utf-8"]}, {"Content-Type": ["image/png"]}
+    responses = spark.createDataFrame(
+        [("r1", html, b'<a href="second#x">2</a><a href="/B">b</a><a href="https://elsewhere.example/y">y</a>\xff'),
+         ("r2", html, b'<a href="/third">3</a><a href="/a">a</a>'), ("r3", html, b'<a href="/never">n</a>'),
+         ("r4", image, b'<a href="/never">n</a>')],
+        "rid string, response_headers map<string,array<string>>, response_body binary")
+    got = {r["url"]: r["depth"] for r in ops.frontier(df, requested, responses).collect()}
+    assert got == {"https://h.example/B": 1, "https://h.example/second": 2, "https://h.example/third": 2}
+
+
+def test_selectors_reject_what_they_cannot_read(spark):
+    for selector in ("", "  ", "a > b", "a:first", ".a..b", "[x"):
+        with pytest.raises(ValueError):
+            compile_selector(selector)
+
+
+def test_items_take_fields_from_inside_only(spark):
+    # Made-up list page: nested, unclosed and empty items, and fields outside of any item.
+    html = """<p class="text">outside<div class="top Quote">no</div>
+    <div class="wide quote" data-no="7"><span class=text>&ldquo;One&nbsp; two&rdquo;</span><b class="author">Ann
+     Lee</b><A class="tag" HREF="/t/a">a</A><a class="tag" href="/t/a">a</a><i class="tag">i</i></div>
+    <!-- <div class="quote">hidden</div> --><script>'<div class="quote">'</script>
+    <div class="quote"><div class="quote"><u class="text">inner</u></div><a class=tag href=" ../t/b ">b</a></div>
+    <div class="quote">"""
+    df = pages_df(spark, [(1, "https://h.example/l/1", 0, html), (2, "https://h.example/l/1", 0, None),
+                          (3, "https://h.example/none", 0, "<p>"), (4, "https://h.example/none", 1, "{}")])
+    rows = [tuple(r) for r in ops.page_items(df).drop("page_id").orderBy("position").collect()]
+    url = "https://h.example/l/1"
+    assert rows == [
+        (url, 1, "\u201cOne two\u201d", "Ann Lee", ["a", "a"]), (url, 2, "inner", None, ["b"]), (url, 3, "inner", None, []),
+        (url, 4, None, None, []),
+    ]
+    fields = {"no": ops.Field(".quote[data-no=7]", take="data-no"), "to": ops.Field(".quote a.tag", every=True, take="link"),
+              "deep": ops.Field("div div .text"), "outer": ops.Field("body p")}
+    row = ops.scrape(df.select("url", "html"), fields).first()
+    assert tuple(row) == (url, "7", ["https://h.example/t/a"] * 2 + ["https://h.example/t/b"], "inner", None)
+    inside = ops.scrape(df.select("url", "html"), {"x": ops.Field(".quote .text")}, item=".quote")
+    assert [r["x"] for r in inside.orderBy("position").collect()] == [None, "inner", None, None]
+
+
+@pytest.mark.parametrize("tag", ["b", "div", "ul", "p class=text", "li"])
+def test_tags_that_never_close(tag):
+    started = time.monotonic()
+    page = Page(f"<li><{tag}>" * 100_000 + "<a class=tag href=x>end</a>", {"a": compile_selector("li .text a[href]"), "b": compile_selector("a")})
+    assert time.monotonic() - started < 20
+    assert page.text_of(page.every("b")[0]) == "end"
+
+
+def test_scraped_jobs_on_odd_rows(spark, odd):
+    records = jobs.replay_scraper(spark, odd)
+    stored = cache_jobs.upsert_response_cache(spark, odd)
+    kind = F.lower(F.to_json("response_headers"))
+    expected = stored.where("status_code between 200 and 399 or status_code = 404").where(kind.contains("text/html"))
+    assert records.select("instance", "gid").distinct().count() == records.count() == expected.count() > 0
+    assert records.where("authors is null or links is null").count() == 0
+    items = jobs.scrape_page_items(spark, odd)
+    assert items.count() == items.select("page_id", "position").distinct().count() > 0
 
 
 def test_resaved_matches_sql(spark, sf001):
