@@ -33,8 +33,11 @@ def spread(df: DataFrame) -> DataFrame:
     A table stored as a few large unsplittable files arrives as a few
     partitions, which would run all per-row work (regexes, digests, header
     maps) in a few tasks. Inputs that already arrive as many splits are left
-    as they are, so large tables never pay for this shuffle.
+    as they are, so large tables never pay for this shuffle. Streams are left
+    to their source.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

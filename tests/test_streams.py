@@ -9,9 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from crawlframe.plans import cache as cache_jobs
+from crawlframe.plans import requests as req_jobs
 from crawlframe.plans import routing as batch_jobs
-from crawlframe.streaming.jobs import CounterDeltas, RoutedStream, complete_rows
-from crawlframe.streaming.ordered import OrderedRequests, read_batch, read_batches
+from crawlframe.plans import sessions as session_jobs
+from crawlframe.streaming import jobs as stream_jobs
+from crawlframe.streaming.arrivals import Arrivals, read_written
+from crawlframe.streaming.jobs import CompleteLog, LiveCrawl, sessions_and_cookies
 
 from brute_force import kept_rows, late_rids, route
 
@@ -30,93 +34,109 @@ def split_folder(src, dst, parts=3):
     return table, files
 
 
-def put(folder, name, table, when):
-    path = os.path.join(folder, "crawl_requests.parquet", name)
+def put(folder, name, rows, when, table="crawl_requests"):
+    path = os.path.join(folder, f"{table}.parquet", name)
     os.makedirs(os.path.dirname(path), exist_ok=True)
-    pq.write_table(table, path)
+    pq.write_table(rows, path)
     os.utime(path, (when, when))
 
 
-def test_stream_route_equals_batch_after_restart(spark, sf001, tmp_path):
-    data = str(tmp_path / "data")
+def rows_of(df, cols):
+    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+
+
+COUNTER_COLS = ["instance", "requests", "successful_requests", "failed_requests", "intercepted_requests", "cache_hits",
+                "cache_sets"]
+
+
+def test_all_steps_equal_batch_jobs_after_a_restart(spark, sf001, tmp_path):
+    data, kept = str(tmp_path / "data"), str(tmp_path / "kept")
     whole, files = split_folder(sf001, data)
+    kept_folder(sf001, kept)
+    steps = ("deltas", "totals", "sessions", "cookies", "log")
     put(data, *files[0], when=1_000_000)
     put(data, *files[1], when=1_000_100)
     run_dir = str(tmp_path / "run")
-    RoutedStream(spark, data, run_dir).run()
+    first = LiveCrawl(spark, data, run_dir).advance(*steps)
+    early = first.routed().count()
     put(data, *files[2], when=1_000_200)
-    stream = RoutedStream(spark, data, run_dir).run()
-    got = {r["rid"]: r for r in stream.routed().collect()}
-    kept = kept_rows(whole.to_pylist())
-    expected = route(sf001, requests=kept)
-    assert set(got) == set(expected)
-    diffs = [(rid, c) for rid, e in expected.items() for c in ("outcome", "served_by_rid", "status_code", "gid")
-             if got[rid][c] != e[c]]
-    assert diffs == []
-    late = sorted(r["rid"] for r in stream.ordered.late_rows().collect())
-    assert late == late_rids(whole.to_pylist())
-
+    live = LiveCrawl(spark, data, run_dir).close(*steps)
 
-def test_counter_deltas_sum_to_counters(spark, sf001, tmp_path):
-    run_dir = str(tmp_path / "run")
-    deltas = CounterDeltas(run_dir)
-    stream = RoutedStream(spark, sf001, run_dir, hooks=[deltas]).run()
-    per = deltas.result(stream).groupBy("instance").agg(F.sum("requests").alias("r"), F.sum("cache_hits").alias("h"))
-    routed = stream.routed()
-    direct = routed.groupBy("instance").agg(
-        F.count_if(F.col("outcome").isin("hit", "fetched")).alias("r"), F.count_if(F.col("outcome") == "hit").alias("h")
-    )
-    assert sorted(per.collect()) == sorted(direct.where("r > 0 or h > 0").collect())
+    got = {r["rid"]: r for r in live.routed().collect()}
+    expected = route(sf001, requests=kept_rows(whole.to_pylist()))
+    assert 0 < early < len(got) == live.routed().count()
+    assert set(got) == set(expected)
+    columns = ("outcome", "served_by_rid", "status_code", "gid", "rule_priority")
+    assert [(rid, c) for rid, e in expected.items() for c in columns if c in e and got[rid][c] != e[c]] == []
+    assert sorted(r["rid"] for r in live.arrivals.late_rows().collect()) == late_rids(whole.to_pylist())
+
+    counters = rows_of(batch_jobs.instance_counters_job(spark, kept), COUNTER_COLS)
+    deltas = spark.read.parquet(live.path("deltas"))
+    assert deltas.count() == deltas.select("instance", "window_start").distinct().count()
+    assert rows_of(deltas.groupBy("instance").agg(*[F.sum(c).alias(c) for c in COUNTER_COLS[1:]]), COUNTER_COLS) == counters
+    assert rows_of(live.newest("totals", "instance"), COUNTER_COLS) == counters
+    # A step that runs again finds nothing new.
+    live.totals()
+    assert rows_of(live.newest("totals", "instance"), COUNTER_COLS) == counters
+
+    sessions = sessions_and_cookies(live)
+    sess_cols = ["instance", "session_id", "created_at", "user_agent", "proxy_url"]
+    assert rows_of(sessions.where("kind = 'session'"), sess_cols) == rows_of(session_jobs.build_sessions(spark, kept), sess_cols)
+    jar_cols = ["instance", "session_id", "host", "name", "value"]
+    assert rows_of(sessions.where("kind = 'cookie'"), jar_cols) == rows_of(session_jobs.cookie_jars(spark, kept), jar_cols)
+    log_cols = ["rid", "instance", "date", "ts", "gid", "cache_hit", "session_id", "status_code"]
+    assert rows_of(spark.read.parquet(live.path("log")), log_cols) == rows_of(session_jobs.write_request_log(spark, kept), log_cols)
 
 
-def test_response_timeout(spark):
+def test_answers_within_two_minutes_complete_the_log(spark, sf001, tmp_path):
+    # Made-up requests and answers; some answers come only after a restart.
     t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
-    reqs = spark.createDataFrame([("a", t0), ("b", t0), ("c", t0)], "rid string, ts timestamp")
-    resp = spark.createDataFrame(
-        [("a", t0 + dt.timedelta(seconds=119), 200, 5), ("b", t0 + dt.timedelta(seconds=121), 200, 5)],
-        "rid string, response_ts timestamp, status_code int, content_length long",
-    )
-    got = {r["rid"]: r["status_code"] for r in complete_rows(reqs, resp).collect()}
-    assert got == {"a": 200, "b": None, "c": None}
-
-
-def test_batch_route_unchanged_by_streaming_helpers(spark, sf001):
-    assert batch_jobs.route_crawl_batch(spark, sf001).count() == 3200
-
-
-def test_unreadable_state_is_an_error(spark, tmp_path):
+    template = pq.read_table(os.path.join(sf001, "crawl_requests.parquet")).slice(0, 1).to_pylist()[0]
+    schema = pq.read_schema(os.path.join(sf001, "crawl_requests.parquet"))
+    answer = pq.read_table(os.path.join(sf001, "crawl_responses.parquet")).slice(0, 1).to_pylist()[0]
+    answer_schema = pq.read_schema(os.path.join(sf001, "crawl_responses.parquet"))
+    requests = pa.Table.from_pylist([template | {"rid": rid, "ts": t0} for rid in ("a", "b", "c", "d", "a")], schema)
+
+    def answers(**seconds):
+        rows = [answer | {"rid": rid, "response_ts": t0 + dt.timedelta(seconds=s), "status_code": 200} for rid, s in seconds.items()]
+        return pa.Table.from_pylist(rows * 2, answer_schema)
+
+    data, run_dir = str(tmp_path / "data"), str(tmp_path / "run")
+    put(data, "one.parquet", requests, when=1_000_000)
+    put(data, "one.parquet", answers(a=119, b=121), when=1_000_000, table="crawl_responses")
+    assert CompleteLog(spark, data, run_dir).advance().rows().where("status_code is null").count() == 0
+    put(data, "two.parquet", answers(d=120), when=1_000_100, table="crawl_responses")
+    rows = CompleteLog(spark, data, run_dir).close().rows().collect()
+    assert sorted((r["rid"], r["status_code"]) for r in rows) == [("a", 200), ("b", None), ("c", None), ("d", 200)]
+
+
+def test_unreadable_tables_are_an_error(spark, tmp_path):
     folder = tmp_path / "state"
-    assert read_batches(spark, str(folder)) is None and read_batch(spark, str(folder), 0) is None
-    (folder / "batch=0").mkdir(parents=True)
-    assert read_batches(spark, str(folder)) is None and read_batch(spark, str(folder), 0) is None
+    assert read_written(spark, str(folder)) is None
+    (folder / "0").mkdir(parents=True)
+    assert read_written(spark, str(folder)) is None
     # Made up for the test: not a Parquet file.
-    (folder / "batch=0" / "part-0.parquet").write_bytes(b"damaged file, not Parquet")
-    with pytest.raises(Exception, match="(?i)footer|parquet"):
-        read_batches(spark, str(folder))
+    (folder / "0" / "part-0.parquet").write_bytes(b"damaged file, not Parquet")
     with pytest.raises(Exception, match="(?i)footer|parquet"):
-        read_batch(spark, str(folder), 0)
+        read_written(spark, str(folder))
 
 
-def test_late_rows_reported(spark, tmp_path):
-    folder = tmp_path / "data"
+def test_late_rows_reported(spark, sf001, tmp_path):
+    data = str(tmp_path / "data")
     t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
-    rows = [("r1", t0), ("r2", t0 + dt.timedelta(minutes=30)), ("r3", t0 + dt.timedelta(minutes=15)),
-            ("r4", t0 + dt.timedelta(minutes=21)), ("r4", t0 + dt.timedelta(minutes=21))]
-    schema = pa.schema([("rid", pa.string()), ("instance", pa.string()), ("ts", pa.timestamp("us", tz="UTC")),
-                        ("method", pa.string()), ("scheme", pa.string()), ("host", pa.string()),
-                        ("target", pa.string()), ("via_connect", pa.bool_()),
-                        ("headers", pa.map_(pa.string(), pa.list_(pa.string()))), ("body", pa.binary())])
-    table = pa.Table.from_pylist([{"rid": r, "instance": "i", "ts": t, "method": "GET", "scheme": "http",
-                                   "host": "h", "target": "/", "via_connect": False, "headers": [], "body": None}
-                                  for r, t in rows], schema=schema)
-    os.makedirs(folder)
-    pq.write_table(table, str(folder / "crawl_requests.parquet"))
-    ordered = OrderedRequests(spark, str(folder), str(tmp_path / "run"))
-    finals = []
-    ordered.run(lambda df, b: finals.extend(r["rid"] for r in df.collect()))
-    pending = [r["rid"] for r in ordered.pending().collect()]
-    assert sorted(finals + pending) == ["r1", "r2", "r4"]
-    assert [r["rid"] for r in ordered.late_rows().collect()] == ["r3"]
+    template = pq.read_table(os.path.join(sf001, "crawl_requests.parquet")).slice(0, 1).to_pylist()[0]
+    schema = pq.read_schema(os.path.join(sf001, "crawl_requests.parquet"))
+    # r5 is exactly at the limit, and r6 late against a row of an earlier file.
+    files = [[("r1", 0), ("r2", 30), ("r3", 15), ("r4", 21), ("r4", 21), ("r5", 20)], [("r6", 19), ("r7", 40)]]
+    for nth, rows in enumerate(files):
+        table = pa.Table.from_pylist([template | {"rid": r, "ts": t0 + dt.timedelta(minutes=m)} for r, m in rows], schema)
+        put(data, f"{nth}.parquet", table, when=1_000_000 + nth)
+    os.symlink(os.path.join(sf001, "crawl_responses.parquet"), os.path.join(data, "crawl_responses.parquet"))
+    arrivals = Arrivals(spark, data, str(tmp_path / "run"))
+    arrivals.take()
+    assert sorted(r["rid"] for r in arrivals.late_rows().collect()) == ["r3", "r6"]
+    log = CompleteLog(spark, data, str(tmp_path / "run")).close()
+    assert sorted(r["rid"] for r in log.rows().collect()) == ["r1", "r2", "r4", "r5", "r7"]
 
 
 def kept_folder(src, dst):
@@ -131,37 +151,15 @@ def kept_folder(src, dst):
     pq.write_table(table.filter(mask), os.path.join(dst, "crawl_requests.parquet"))
 
 
-def rows_of(df, cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
-
-
-def test_stream_jobs_equal_batch_jobs_over_kept_rows(spark, sf001, tmp_path):
-    from crawlframe.plans import cache as cache_jobs
-    from crawlframe.plans import requests as req_jobs
-    from crawlframe.plans import sessions as session_jobs
-    from crawlframe.streaming import jobs as stream_jobs
-
+def test_whole_streams_equal_batch_jobs_over_kept_rows(spark, sf001, tmp_path):
     kept = str(tmp_path / "kept")
     kept_folder(sf001, kept)
-    log_cols = ["rid", "instance", "date", "ts", "gid", "cache_hit", "session_id", "status_code"]
-    assert rows_of(stream_jobs.stream_log_append(spark, sf001), log_cols) == rows_of(
-        session_jobs.write_request_log(spark, kept), log_cols)
-    counter_cols = ["instance", "requests", "successful_requests", "failed_requests", "intercepted_requests",
-                    "cache_hits", "cache_sets"]
-    assert rows_of(stream_jobs.stream_running_totals(spark, sf001), counter_cols) == rows_of(
-        batch_jobs.instance_counters_job(spark, kept), counter_cols)
-    sessions = stream_jobs.stream_sessions(spark, sf001)
-    sess_cols = ["instance", "session_id", "created_at", "user_agent", "proxy_url"]
-    assert rows_of(sessions.where("kind = 'session'"), sess_cols) == rows_of(
-        session_jobs.build_sessions(spark, kept), sess_cols)
-    jar_cols = ["instance", "session_id", "host", "name", "value"]
-    assert rows_of(sessions.where("kind = 'cookie'"), jar_cols) == rows_of(
-        session_jobs.cookie_jars(spark, kept), jar_cols)
-    done_cols = ["rid", "ts", "status_code"]
     attached = cache_jobs.attach_responses(spark, kept)
-    within = attached.withColumn(
-        "status_code", F.when(F.col("elapsed_ms") <= 120_000, F.col("status_code")))
+    within = attached.withColumn("status_code", F.when(F.col("elapsed_ms") <= 120_000, F.col("status_code")))
+    done_cols = ["rid", "ts", "status_code"]
     assert rows_of(stream_jobs.stream_complete_log(spark, sf001), done_cols) == rows_of(within, done_cols)
     ingest_cols = ["rid", "instance", "ts", "method", "url", "valid"]
     assert rows_of(stream_jobs.stream_ingest_requests(spark, sf001), ingest_cols) == rows_of(
         req_jobs.ingest_requests(spark, sf001), ingest_cols)
+    assert rows_of(stream_jobs.stream_running_totals(spark, sf001), COUNTER_COLS) == rows_of(
+        batch_jobs.instance_counters_job(spark, kept), COUNTER_COLS)
