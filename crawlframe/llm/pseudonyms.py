@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from datetime import date
 
@@ -23,7 +24,17 @@ DIGITS = "0123456789"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 HEX = ("0123456789abcdef", "0123456789ABCDEF")
 
-FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
+FIRST_YEAR, YEARS = 1900, 200
+# Days after the 12th, which no notation can take for a month.
+LATE_DAYS = [
+    day
+    for day in range(date(FIRST_YEAR, 1, 1).toordinal(), date(FIRST_YEAR + YEARS, 1, 1).toordinal())
+    if date.fromordinal(day).day > 12
+]
+PAIRS = [(low, high) for low in range(1, 13) for high in range(low + 1, 13)]
+
+# Longer values are moved in pieces of so many characters.
+PIECE = 64
 
 
 class Permuter:
@@ -63,8 +74,16 @@ def permute_characters(text: str, kind: str, permuter: Permuter, letters: str |
     """Move a string within its format: digits stay digits, letters stay letters of their case.
 
     With ``letters``, all characters of that alphabet move within it instead.
-    Anything else stays in its place.
+    Anything else stays in its place. In a long string each piece moves in a way
+    that depends on all before it, so different strings stay different.
     """
+    if len(text) > PIECE:
+        before, pieces = hashlib.blake2b(digest_size=16), []
+        for start in range(0, len(text), PIECE):
+            piece = text[start : start + PIECE]
+            pieces.append(permute_characters(piece, f"{kind}:{before.hexdigest()}", permuter, letters))
+            before.update(piece.encode())
+        return "".join(pieces)
     alphabets = []
     for character in text:
         if letters and character in letters:
@@ -120,7 +139,7 @@ def _phone(text: str, permuter: Permuter) -> str | None:
     if not 9 <= len(digits) <= 15:
         return None
     # The country code stays, so that the number keeps its plan.
-    code = len(digits) - 10 if text.startswith("+") and len(digits) > 10 else 0
+    code = _country_code(digits) if text.startswith("+") else max(0, len(digits) - 10) if digits[0] == "1" else 0
     return _into(text, digits[:code] + permute_characters(digits[code:], "phone", permuter))
 
 
@@ -132,24 +151,38 @@ def _iban(text: str, permuter: Permuter) -> str | None:
     return _into(text, plain[:2] + iban_digits(plain[:2], account) + account)
 
 
+def _country_code(digits: str) -> int:
+    """How many digits the country code has."""
+    return 1 if digits[0] in "17" else 2 if digits[:2] in TWO_DIGIT_CODES else 3
+
+
 def _day(text: str, permuter: Permuter) -> str | None:
+    """Move a date, in whichever order it is written.
+
+    Where day and month can be told apart, they still can afterwards. Where both
+    could be a month, exchanging them exchanges them in the pseudonym too. So a
+    day has one pseudonym in all notations.
+    """
     parts = re.split(r"(\D)", text)
     year_first = len(parts[0]) == 4
     year, second, third = (int(parts[i]) for i in ((0, 2, 4) if year_first else (4, 2, 0)))
-    swapped = second > 12
-    month, day = (third, second) if swapped else (second, third)
-    try:
-        number = date(year, month, day).toordinal()
-    except ValueError:
-        return None
-    if not FIRST_DAY <= number <= LAST_DAY:
+    if not FIRST_YEAR <= year < FIRST_YEAR + YEARS or min(second, third) < 1:
         return None
-    moved = date.fromordinal(FIRST_DAY + permuter(number - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date"))
-    if swapped and moved.day <= 12:
-        # Day and month would be read the other way round; take a later day.
-        moved = moved.replace(day=moved.day + 12)
-    month_day = (moved.day, moved.month) if swapped else (moved.month, moved.day)
-    values = [f"{moved.year:04d}", *(f"{v:02d}" for v in month_day)]
+    if max(second, third) > 12:
+        try:
+            number = date(year, min(second, third), max(second, third)).toordinal()
+        except ValueError:
+            return None
+        moved = date.fromordinal(LATE_DAYS[permuter(bisect_left(LATE_DAYS, number), len(LATE_DAYS), "date")])
+        year, low, high = moved.year, moved.month, moved.day
+    elif second == third:
+        year, low = divmod(permuter((year - FIRST_YEAR) * 12 + second - 1, YEARS * 12, "equal"), 12)
+        year, low, high = year + FIRST_YEAR, low + 1, low + 1
+    else:
+        pair = PAIRS.index((min(second, third), max(second, third)))
+        year, pair = divmod(permuter((year - FIRST_YEAR) * len(PAIRS) + pair, YEARS * len(PAIRS), "pair"), len(PAIRS))
+        year, (low, high) = year + FIRST_YEAR, PAIRS[pair]
+    values = [f"{year:04d}", *(f"{v:02d}" for v in ((low, high) if second < third else (high, low)))]
     if not year_first:
         values.reverse()
     return values[0] + parts[1] + values[1] + parts[3] + values[2]
@@ -177,7 +210,7 @@ def _secret(text: str, permuter: Permuter) -> str | None:
 # Form and treatment of each kind, in the order in which they are tried. A
 # treatment returns None for a text that has the form but fails its check.
 KINDS: dict[str, tuple[str, Callable[[str, Permuter], str | None]]] = {
-    "mail": (r"[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _mail),
+    "mail": (r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+", _mail),
     "secret": (
         r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b"
         r"|\b(?i:password|passwd|pwd|token|secret|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[\w+/-]{8,}",
@@ -187,8 +220,13 @@ KINDS: dict[str, tuple[str, Callable[[str, Permuter], str | None]]] = {
     "date": (r"(?<![\d./-])(?:\d{4}([-/.])\d{2}\1\d{2}|\d{2}([-/.])\d{2}\2\d{4})(?![\d/-])", _day),
     "network": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _network),
     "card": (r"(?<![\w-])(?:\d[ -]?){12,18}\d(?![\w-])", _card),
-    "phone": (r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,4}){1,4}(?![\w-]|\.\d)|(?<!\w)\+\d{9,15}\b", _phone),
-    "account": (r"(?<![\w-])(?:\d{3}-\d{2}-\d{4}|\d{9,})(?![\w-])", _account),
+    "phone": (
+        r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,4}){1,4}(?![\w-]|\.\d)"
+        # With a country code, groups have any length.
+        r"|(?<!\w)\+\d{1,3}+(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d++){1,6}+(?![\w-])",
+        _phone,
+    ),
+    "account": (r"(?<![\w-])(?:\d{3}-\d{2}-\d{4}|\d{9,}+)(?![\w-])", _account),
 }
 
 # Characters of an account number by country, and digits of a phone number
@@ -201,6 +239,11 @@ IBAN_LENGTHS = dict(
     RS=22, RU=33, SA=24, SC=31, SD=18, SE=24, SI=19, SK=24, SM=27, SO=23, ST=25, SV=28, TL=23, TN=24, TR=26, UA=29, VA=22,
     VG=24, XK=20, YE=30,
 )
+# Country codes of two digits; 1 and 7 have one, all others three.
+TWO_DIGIT_CODES = set(
+    "20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92"
+    " 93 94 95 98".split()
+)
 PHONE_LENGTHS = {"1": 10, "7": 10, "33": 9, "34": 9, "41": 9, "45": 8, "47": 8, "48": 9, "61": 9, "86": 11, "91": 10}
 
 
@@ -277,7 +320,8 @@ def pseudonymise_texts(docs: DataFrame, key: str, text_col: str = "text", count_
     ``key`` decides the pseudonyms: the same key links equal values between
     tables and runs. With ``count_col`` the number of replaced values is added.
     Null texts stay null with a count of 0, and texts without personal data
-    stay as they are.
+    stay as they are. The time grows with the length of a text, whatever words
+    or numbers it holds.
     """
     secret = hashlib.blake2b(key.encode()).digest()
     names = {field.name: f"c{i}" for i, field in enumerate(docs.schema)}

@@ -5,6 +5,8 @@ import hashlib
 import os
 import random
 import re
+import time
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +74,43 @@ def test_numbers_behind_a_value_do_not_change_its_pseudonym():
         assert count == 1 + (value in behind)
 
 
+def hidden(text):
+    return pseudonymise(text, Permuter(b"key"), _pattern())[0]
+
+
+def test_a_day_has_one_pseudonym_in_all_notations():
+    seen = set()
+    for number in range(date(1999, 6, 1).toordinal(), date(2002, 6, 1).toordinal()):
+        day = date.fromordinal(number)
+        moved = date.fromisoformat(hidden(day.isoformat()))
+        seen.add(moved)
+        assert moved != day
+        for form in ("%d.%m.%Y", "%m/%d/%Y", "%d-%m-%Y", "%Y/%m/%d"):
+            assert hidden(day.strftime(form)) == moved.strftime(form)
+    assert len(seen) == 1096
+    assert hidden("31.02.2001 00/11/2001 1850-01-01") == "31.02.2001 00/11/2001 1850-01-01"
+
+
+def test_phones_of_other_countries():
+    # All numbers are made up for the test.
+    for number, form in [("+49 30 1234567", r"\+49 \d\d \d{7}"), ("+33 1 42 68 53 00", r"\+33 \d \d\d \d\d \d\d \d\d"),
+                         ("+353 1 234 5678", r"\+353 \d \d{3} \d{4}"), ("+44 (20) 7946 0018", r"\+44 \(\d\d\) \d{4} \d{4}")]:
+        new = hidden(f"Call {number}, please.")
+        assert re.fullmatch(f"Call {form}, please\\.", new) and number not in new
+        plain = "+" + re.sub(r"\D", "", number)
+        assert hidden(plain) == "+" + re.sub(r"\D", "", new)
+
+
+@pytest.mark.parametrize("text", ["7" * 10_000, "1 " + "aB3_-" * 200_000, "x9" * 500_000 + "@mail.example", "+1" * 300_000, "5" * 200_000,
+                                  "1-" * 400_000, "a@" * 300_000, "1.2" * 300_000, "AB12 " * 200_000])
+def test_very_long_words_and_numbers(text):
+    started = time.monotonic()
+    new = hidden(text)
+    assert len(new) == len(text) and time.monotonic() - started < 20
+    if text.isdigit():
+        assert new.isdigit() and new != text and hidden(text[:-1] + "0") != new
+
+
 def test_clean_texts_and_other_columns_stay(spark):
     rows = [(1, "Version 3, 2021: 12 apples at 3.50", "a", 1), (2, None, None, None), (None, "", "b", 2), (3, "x" * 100_000, "c", 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, found string, c0 int")
