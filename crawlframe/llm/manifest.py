@@ -58,7 +58,8 @@ def merkle_manifest(leaves: DataFrame) -> DataFrame:
     an id are ordered by their digests. No leaves give no rows.
     """
     # Every name gets a mark in front, so that a null can be the empty name, which comes first.
-    named = leaves.withColumn("tree", F.coalesce(F.concat(F.lit("="), "tree"), F.lit("")))
+    # The rows are hashed once and written, since finding the ranges would read them again.
+    named = settle(leaves.withColumn("tree", F.coalesce(F.concat(F.lit("="), "tree"), F.lit(""))))
     placed = _placed(named, ["id", "leaf", "current"], "id long, leaf string, current string")
     levels, subroots = _climb(placed.select("tree", "place", "width", F.col("leaf").alias("digest")))
 
@@ -85,13 +86,14 @@ def _no_way() -> Column:
 def _placed(rows: DataFrame, order: list[str], schema: str) -> DataFrame:
     """``rows`` with their ``place`` in the order of their tree, from 0, and the ``width`` of the tree.
 
-    Rows are cut into ranges of equal size, whatever the size of a tree. Each range
-    counts on its own; what came before in the same tree is then added.
+    Rows are cut into ranges of equal size by tree and the first column of the
+    order, whatever the size of a tree. Each range counts on its own; what came
+    before in the same tree is then added.
     """
     names = ["tree", *order]
     ranges = settle(
         rows.select("tree", *[name.split()[0] for name in schema.split(", ")])
-        .repartitionByRange(*names)
+        .repartitionByRange(*names[:2])
         .sortWithinPartitions(*names)
         .mapInArrow(_count_on, f"tree string, {schema}, range_no int, nth long")
     )
