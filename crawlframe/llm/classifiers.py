@@ -31,7 +31,7 @@ def held_out(id_col: str = "doc_id", folds: int = 5, fold: int = 0) -> F.Column:
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, label_col: str, features: Featurizer) -> FactorizationMachine:
-    """Fit on at most ``TRAINING_ROWS`` of the labelled documents.
+    """Fit on at most ``TRAINING_ROWS`` of the labelled documents, in one task; only the model reaches the driver.
 
     ``labels`` has ``doc_id`` and the label (0 or 1). Rows without an id or a
     valid label are left out; of several labels for one id the higher counts.
@@ -46,12 +46,21 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, label_col: str, features:
     texts = docs.select(F.col("doc_id").cast("long").alias("label_id"), "text").join(F.broadcast(sample), "label_id")
     rows = texts.mapInArrow(
         lambda batches: _training_rows(batches, features), "label_id long, label int, features binary"
-    ).toPandas()
-    rows = rows.sort_values(["label_id", "features"])
-    found = [np.frombuffer(x, dtype=np.int32) for x in rows["features"]]
-    bounds = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int64)
-    joined = np.concatenate(found) if found else np.zeros(0, dtype=np.int32)
-    return fit(joined, bounds, rows["label"].to_numpy(dtype=np.float64), FEATURES)
+    )
+    row = rows.repartition(1).mapInArrow(_fitted, "bias double, weights binary, factors binary").first()
+    weights, factors = (np.frombuffer(row[name], dtype=np.float32) for name in ("weights", "factors"))
+    return FactorizationMachine(row["bias"], weights, factors.reshape(len(weights), -1))
+
+
+def _fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = sorted((row["label_id"], row["features"], row["label"]) for batch in batches for row in batch.to_pylist())
+    rows = [np.frombuffer(features, dtype=np.int32) for _, features, _ in found]
+    bounds = np.concatenate([[0], np.cumsum([len(row) for row in rows])]).astype(np.int64)
+    joined = np.concatenate(rows) if rows else np.zeros(0, dtype=np.int32)
+    model = fit(joined, bounds, np.array([label for _, _, label in found], dtype=np.float64), FEATURES)
+    yield pa.RecordBatch.from_pydict(
+        {"bias": [float(model.bias)], "weights": [model.weights.tobytes()], "factors": [model.factors.tobytes()]}
+    )
 
 
 def _training_rows(batches: Iterator[pa.RecordBatch], features: Featurizer) -> Iterator[pa.RecordBatch]:
