@@ -14,6 +14,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Features whose pairs are counted at once.
+PAIR_BLOCK = 1024
+
 
 @dataclass
 class FactorizationMachine:
@@ -59,6 +62,55 @@ def _signal(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, size:
     return ratio
 
 
+def _in_pairs(
+    features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, size: int, min_rows: float, min_deviations: float
+) -> np.ndarray:
+    """Which features say more about the label together with another one than both do alone.
+
+    For each two features in at least ``min_rows`` rows, the log-odds of label
+    1 are taken among rows with both, either and neither of them. What is left
+    of the first after adding up the others is what a pair of factors can
+    express; it has to exceed its standard error ``min_deviations`` times.
+    """
+    frequent = np.flatnonzero(np.bincount(features, minlength=size) >= max(min_rows, 2))
+    numbers = np.full(size, -1)
+    numbers[frequent] = np.arange(len(frequent))
+    # Rows of label 1 come first, so that each label's rows are one slice.
+    places = np.empty(len(labels), dtype=np.int64)
+    places[np.argsort(labels != 1, kind="stable")] = np.arange(len(labels))
+    held = numbers[features] >= 0
+    table = np.zeros((len(labels), len(frequent)), dtype=bool)
+    table[np.repeat(places, np.diff(bounds))[held], numbers[features[held]]] = True
+    ones = int((labels == 1).sum())
+    by_label = table[:ones], table[ones:]
+    totals = [part.sum(axis=0, dtype=np.float32) for part in by_label]
+
+    found = np.zeros(len(frequent), dtype=bool)
+    starts = range(0, len(frequent), PAIR_BLOCK)
+    for first in starts:
+        rows = slice(first, first + PAIR_BLOCK)
+        left = [part[:, rows].T.astype(np.float32) for part in by_label]
+        for second in starts[first // PAIR_BLOCK :]:
+            columns = slice(second, second + PAIR_BLOCK)
+            odds, variance = 1.0, 0.0
+            for label, (part, total) in enumerate(zip(by_label, totals, strict=True)):
+                both = left[label] @ part[:, columns].astype(np.float32)
+                only_row, only_column = total[rows, None] - both, total[None, columns] - both
+                neither = len(part) - both - only_row - only_column
+                ratio = (both + 0.5) * (neither + 0.5) / ((only_row + 0.5) * (only_column + 0.5))
+                odds = odds * ratio if label == 0 else odds / ratio
+                for cell in (both, only_row, only_column, neither):
+                    variance = variance + 1 / (cell + 0.5)
+            telling = np.abs(np.log(odds)) >= min_deviations * np.sqrt(variance)
+            if first == second:
+                np.fill_diagonal(telling, False)
+            found[rows] |= telling.any(axis=1)
+            found[columns] |= telling.any(axis=0)
+    known = np.zeros(size, dtype=bool)
+    known[frequent[found]] = True
+    return known
+
+
 def fit(
     features: np.ndarray,
     bounds: np.ndarray,
@@ -69,13 +121,17 @@ def fit(
     rate: float = 0.1,
     decay: float = 1e-4,
     min_signal: float = 15.0,
+    pair_share: float = 0.02,
+    pair_deviations: float = 7.0,
     seed: int = 7,
 ) -> FactorizationMachine:
     """Fit by stochastic gradient steps with per-weight step sizes.
 
-    A feature takes part only if its link to the labels has a likelihood ratio
-    of at least ``min_signal`` (15 is met by chance once in 10,000 features);
-    all others keep zero weights and factors, so that the many neutral terms of
+    A feature takes part if its link to the labels has a likelihood ratio of at
+    least ``min_signal`` (15 is met by chance once in 10,000 features), or if it
+    is in a share ``pair_share`` of the rows and tells something together with
+    another such feature, by ``pair_deviations`` standard errors. So features
+    that say nothing alone are learned as pairs. All others keep zero weights and factors, so that the many neutral terms of
     a long text do not sway its score. With labels of a single kind (or none)
     the machine returns the smoothed share of label 1.
     """
@@ -87,6 +143,7 @@ def fit(
     if positive in (0.0, float(len(labels))):
         return FactorizationMachine(bias, weights.astype(np.float32), factors.astype(np.float32))
     known = _signal(features, bounds, labels, size) >= min_signal
+    known |= _in_pairs(features, bounds, labels, size, pair_share * len(labels), pair_deviations)
     factors[known] = rng.normal(0, 0.01, (int(known.sum()), rank))
     kept = known[features]
     features = features[kept]

@@ -33,6 +33,19 @@ def test_learns_terms_that_count_only_together():
     assert machine.factors[0] @ machine.factors[1] > 0
 
 
+@pytest.mark.parametrize("same", [True, False])
+def test_learns_pairs_of_terms_that_say_nothing_alone(same):
+    rng = np.random.default_rng(3)
+    there = rng.random((4000, 40)) < 0.5
+    labels = ((there[:, 0] == there[:, 1]) == same).astype(float)
+    features, bounds = np.nonzero(there)[1].astype(np.int32), np.cumsum([0, *there.sum(axis=1)])
+    machine = fit(features, bounds, labels, 64)
+    assert not machine.factors[2:].any()
+    neither, first, second, both = machine.scores(np.array([0, 1, 0, 1]), np.array([0, 0, 1, 2, 4]))
+    alike, apart = (neither, both), (first, second)
+    assert min(alike if same else apart) > 0.7 and max(apart if same else alike) < 0.3
+
+
 @pytest.mark.parametrize(
     ("job", "label", "least"), [(queries.score_toxicity, "toxic", 0.97), (queries.score_quality, "quality", 0.97)]
 )
