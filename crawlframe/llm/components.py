@@ -26,9 +26,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while (now := _fingerprint(links)) != before:
         before = now
-        # A small graph would otherwise leave thousands of tiny files in every round.
+        # A small graph would otherwise leave thousands of tiny files at every shuffle
+        # of a round. One that fits a single task is not shuffled at all.
         tasks = 1 + now[0] // TASK_ROWS
-        links = settle(_small_star(_large_star(links.coalesce(tasks))).coalesce(tasks))
+        links = settle(_small_star(_large_star(links, tasks), tasks).coalesce(tasks))
     roots = links.select(F.col("b").alias("id"), F.col("a").alias("component"))
     return roots.union(roots.select("component", "component").distinct())
 
@@ -38,17 +39,20 @@ def _ordered(edges: DataFrame) -> DataFrame:
     return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+def _large_star(links: DataFrame, tasks: int) -> DataFrame:
+    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(tasks)
     least = both.groupBy("a").agg(F.min("b").alias("least"))
     tied = both.where("b > a").join(least, "a").select(F.least("a", "least").alias("a"), "b")
-    return _ordered(tied)
+    return _ordered(tied.coalesce(tasks))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, tasks: int) -> DataFrame:
+    links = links.coalesce(tasks)
     least = links.groupBy("b").agg(F.min("a").alias("least"))
     tied = links.join(least, "b")
-    return _ordered(tied.select("least", "a").union(tied.select("least", "b")).toDF("a", "b"))
+    # Both ends of a link are tied to the least neighbour, in one pass over the join.
+    ends = tied.select(F.col("least").alias("a"), F.explode(F.array("a", "b")).alias("b"))
+    return _ordered(ends.coalesce(tasks))
 
 
 def _fingerprint(links: DataFrame) -> tuple[int, int]:

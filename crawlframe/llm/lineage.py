@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crawlframe.session import ensure_checkpoint_dir
+from crawlframe.sizing import BROADCAST_ROWS
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -15,3 +17,13 @@ def settle(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def settle_ids(df: DataFrame) -> DataFrame:
+    """Settle rows of a few whole numbers, to pick documents by them.
+
+    Few enough rows are sent to all tasks, so that no text is shuffled to meet
+    them; more are joined by shuffle.
+    """
+    ids = settle(df)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.llm.components import connected_components
-from crawlframe.llm.lineage import settle
+from crawlframe.llm.lineage import settle, settle_ids
 from crawlframe.llm.words import mix, shingle_sets
 
 # Root branches over all trees, and minwise shingles in a sketch.
@@ -336,7 +336,7 @@ def _confirmed_links(
     )
 
     def compared(places: DataFrame) -> DataFrame:
-        groups = texts.join(places, "doc_id").groupBy(*[name for name in places.columns if name != "doc_id"])
+        groups = texts.join(settle_ids(places), "doc_id").groupBy(*[name for name in places.columns if name != "doc_id"])
         return groups.applyInArrow(lambda rows: _links_on_sets(rows, width, percent), "a long, b long")
 
     large = sizes.where("tiles > 1").select("family")
