@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.llm.decontaminate import leaked_items
-from crawlframe.llm.lineage import settle
+from crawlframe.llm.lineage import settle, settle_ids
 from crawlframe.llm.near_dedup import near_duplicates
 from crawlframe.llm.packing import pack_sequences
 from crawlframe.llm.pseudonyms import pseudonymise_texts
@@ -31,7 +31,8 @@ LEAKED_WORDS = 8
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not among the rejected ones; null ids stay."""
-    return docs.join(settle(rejected.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+    ids = settle_ids(rejected.select(F.col("doc_id").cast("long")).distinct())
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
