@@ -78,9 +78,10 @@ def _in_pairs(
     # Rows of label 1 come first, so that each label's rows are one slice.
     places = np.empty(len(labels), dtype=np.int64)
     places[np.argsort(labels != 1, kind="stable")] = np.arange(len(labels))
-    held = numbers[features] >= 0
     table = np.zeros((len(labels), len(frequent)), dtype=bool)
-    table[np.repeat(places, np.diff(bounds))[held], numbers[features[held]]] = True
+    for place, first, last in zip(places, bounds[:-1], bounds[1:], strict=True):
+        own = numbers[features[first:last]]
+        table[place, own[own >= 0]] = True
     ones = int((labels == 1).sum())
     by_label = table[:ones], table[ones:]
     totals = [part.sum(axis=0, dtype=np.float32) for part in by_label]
