@@ -19,11 +19,15 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def settle_ids(df: DataFrame) -> DataFrame:
-    """Settle rows of a few whole numbers, to pick documents by them.
+def sent_if_few(settled: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast for settled rows of a few numbers when there are at most ``rows`` of them.
 
-    Few enough rows are sent to all tasks, so that no text is shuffled to meet
-    them; more are joined by shuffle.
+    What they are joined with is then not shuffled to meet them; more rows are
+    joined by shuffle.
     """
-    ids = settle(df)
-    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+    return F.broadcast(settled) if settled.count() <= rows else settled
+
+
+def settle_ids(df: DataFrame) -> DataFrame:
+    """Settle rows of a few numbers that are to be joined with larger ones."""
+    return sent_if_few(settle(df))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.llm.components import connected_components
-from crawlframe.llm.lineage import settle, settle_ids
+from crawlframe.llm.lineage import sent_if_few, settle, settle_ids
 from crawlframe.llm.words import mix, shingle_sets
 
 # Root branches over all trees, and minwise shingles in a sketch.
@@ -44,6 +44,8 @@ HUBS = 8
 # each further level has half as many, and one at least. Documents that share
 # much with a crowd are in such nodes at most of their roots, and try anew at each.
 BRANCHES = 3
+# Crowded nodes whose hubs, with some 700 bytes each, are sent to all tasks; more are joined by shuffle.
+SENT_NODES = 20_000
 
 # How far the share of equal sketch positions may stay below the similarity. An
 # agreement of 64 positions strays by 0.05 from the similarity, so a pair at
@@ -102,7 +104,9 @@ def near_duplicates(
         texts = texts.join(repeated.select("doc_id"), "doc_id", "left_anti").union(again)
     links = _confirmed_links(texts, distinct, meetings, shingle_words, similarity_percent)
     several = repeated.where("low != high").select("doc_id")
-    components = connected_components(links.union(_links_of_several_texts(several, sketched, distinct)))
+    if not several.isEmpty():
+        links = links.union(_links_of_several_texts(several, sketched, distinct))
+    components = settle_ids(connected_components(links))
 
     first_copies = (
         distinct.select("set_key", F.col("doc_id").alias("id"))
@@ -169,7 +173,7 @@ def _meetings(distinct: DataFrame, similarity: float) -> DataFrame:
     branches = BRANCHES
     while True:
         paths = settle(paths)
-        crowded = settle(paths.groupBy("node").count().where(F.col("count") > NODE_ROWS))
+        crowded = settle_ids(paths.groupBy("node").count().where(F.col("count") > NODE_ROWS))
         # Each level is written on its own, so that no plan grows with the depth of the trees.
         found.append(
             settle(
@@ -189,7 +193,7 @@ def _meetings(distinct: DataFrame, similarity: float) -> DataFrame:
             "node", tiles.alias("tiles"), F.col("hubs.doc_id").alias("hubs"), F.col("hubs.sketch").alias("hub_sketches")
         )
         followed = settle(
-            crowd.join(settle(chosen), "node").mapInArrow(
+            crowd.join(sent_if_few(settle(chosen), SENT_NODES), "node").mapInArrow(
                 lambda batches, most=branches: _leave_crowd(batches, similarity - SLACK, most),
                 "node long, doc_id long, sketch binary, tiles long, hub long, nodes array<long>",
             )
@@ -325,10 +329,10 @@ def _confirmed_links(
     firsts = meetings.groupBy("meeting").agg(F.min("doc_id").alias("a"))
     families = connected_components(meetings.join(firsts, "meeting").select("a", F.col("doc_id").alias("b")))
     members = settle(
-        distinct.select("doc_id", "n_shingles").join(families.toDF("doc_id", "family"), "doc_id")
+        distinct.select("doc_id", "n_shingles").join(settle_ids(families.toDF("doc_id", "family")), "doc_id")
     )
     hubs = F.array(*[F.min_by("doc_id", F.xxhash64("doc_id", F.lit(turn))) for turn in range(HUBS)])
-    sizes = settle(members.groupBy("family").agg(_tiles_needed().alias("tiles"), hubs.alias("hubs")))
+    sizes = settle_ids(members.groupBy("family").agg(_tiles_needed().alias("tiles"), hubs.alias("hubs")))
     every = F.sequence(F.lit(0), F.col("tiles") - 1)
     own = F.array(F.pmod(F.xxhash64("doc_id"), "tiles").cast("int"))
     placed = members.join(sizes, "family").select(
@@ -357,8 +361,8 @@ def _meetings_apart(members: DataFrame, meetings: DataFrame, links: DataFrame) -
     """
     parts = connected_components(links.join(members.select(F.col("doc_id").alias("a")), "a", "left_semi"))
     located = settle(
-        meetings.join(members, "doc_id")
-        .join(parts.toDF("doc_id", "part"), "doc_id", "left")
+        meetings.join(settle_ids(members), "doc_id")
+        .join(settle_ids(parts.toDF("doc_id", "part")), "doc_id", "left")
         .select("meeting", "doc_id", "n_shingles", F.coalesce("part", "doc_id").alias("part"))
     )
     # Many documents meet in the same company at several nodes; once is enough.
