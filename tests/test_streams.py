@@ -13,8 +13,9 @@ from crawlframe.plans import cache as cache_jobs
 from crawlframe.plans import requests as req_jobs
 from crawlframe.plans import routing as batch_jobs
 from crawlframe.plans import sessions as session_jobs
+from crawlframe.sources.tables import read_stream
 from crawlframe.streaming import jobs as stream_jobs
-from crawlframe.streaming.arrivals import Arrivals, read_written
+from crawlframe.streaming.arrivals import Arrivals, read_written, run_stream
 from crawlframe.streaming.jobs import CompleteLog, LiveCrawl, sessions_and_cookies
 
 from brute_force import kept_rows, late_rids, route
@@ -110,6 +111,18 @@ def test_answers_within_two_minutes_complete_the_log(spark, sf001, tmp_path):
     assert sorted((r["rid"], r["status_code"]) for r in rows) == [("a", 200), ("b", None), ("c", None), ("d", 200)]
 
 
+def test_small_files_share_a_batch(spark, sf001, tmp_path):
+    data = str(tmp_path / "data")
+    whole, files = split_folder(sf001, data, parts=5)
+    for nth, file in enumerate(files):
+        put(data, *file, when=1_000_000 + nth)
+    for name, options, expected in (("shared", {}, 1), ("single", {"max_bytes": 1}, 5)):
+        sizes = []
+        rows = read_stream(spark, data, "crawl_requests", **options)
+        run_stream(rows, str(tmp_path / name), lambda batch, _: sizes.append(batch.count()))
+        assert len(sizes) == expected and sum(sizes) == whole.num_rows
+
+
 def test_unreadable_tables_are_an_error(spark, tmp_path):
     folder = tmp_path / "state"
     assert read_written(spark, str(folder)) is None
