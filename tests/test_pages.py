@@ -3,6 +3,7 @@
 import datetime as dt
 import time
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from crawlframe.functions.markup import Page, compile_selector
 from crawlframe.operators import pages as ops
 from crawlframe.plans import cache as cache_jobs
 from crawlframe.plans import pages as jobs
+from crawlframe.session import configure
 
 from oracle import assert_same, duck
 
@@ -93,6 +95,16 @@ def test_frontier_by_depth(spark):
     assert got == {"https://h.example/B": 1, "https://h.example/second": 2, "https://h.example/third": 2}
 
 
+def test_tasks_are_handed_few_pages_at_once(spark):
+    @F.pandas_udf("long")
+    def held(html: pd.Series) -> pd.Series:
+        return pd.Series([html.str.len().sum()] * len(html))
+
+    # Made-up pages of 4,000 characters each, all in one partition.
+    pages = configure(spark).range(0, 4_000, 1, 1).select(F.repeat(F.lit("x"), 4_000).alias("html"))
+    assert pages.select(held("html").alias("held")).agg(F.max("held")).first()[0] < 4_000_000
+
+
 def test_selectors_reject_what_they_cannot_read(spark):
     for selector in ("", "  ", "a > b", "a:first", ".a..b", "[x"):
         with pytest.raises(ValueError):
