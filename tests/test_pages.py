@@ -105,6 +105,19 @@ def test_tasks_are_handed_few_pages_at_once(spark):
     assert pages.select(held("html").alias("held")).agg(F.max("held")).first()[0] < 4_000_000
 
 
+def python_steps(df):
+    """How many Python processes each task of a plan may need."""
+    return df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython")
+
+
+def test_frontier_parses_each_page_once(spark):
+    # Made-up page.
+    pages = spark.createDataFrame([("https://h.example/", '<a href="/b">b</a>')], "url string, html string")
+    links = ops.scrape(pages, {"targets": ops.Field("a[href]", every=True, take="link")}).select(F.explode("targets").alias("url"))
+    assert python_steps(links) == 1
+    assert [r["url"] for r in links.collect()] == ["https://h.example/b"]
+
+
 def test_selectors_reject_what_they_cannot_read(spark):
     for selector in ("", "  ", "a > b", "a:first", ".a..b", "[x"):
         with pytest.raises(ValueError):
