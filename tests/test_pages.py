@@ -118,6 +118,11 @@ def test_frontier_parses_each_page_once(spark):
     assert [r["url"] for r in links.collect()] == ["https://h.example/b"]
 
 
+def test_each_page_job_parses_a_page_once(spark, sf001):
+    for job in (jobs.inbound_link_counts,):
+        assert python_steps(job(spark, sf001)) == 1, job.__name__
+
+
 def test_selectors_reject_what_they_cannot_read(spark):
     for selector in ("", "  ", "a > b", "a:first", ".a..b", "[x"):
         with pytest.raises(ValueError):
