@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import shutil
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -111,6 +112,40 @@ def test_answers_within_two_minutes_complete_the_log(spark, sf001, tmp_path):
     assert sorted((r["rid"], r["status_code"]) for r in rows) == [("a", 200), ("b", None), ("c", None), ("d", 200)]
 
 
+class HeldState:
+    """State of one key between calls, as Spark hands it to ``decide``."""
+
+    exists = hasTimedOut = False
+    timeout = None
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def setTimeoutTimestamp(self, ms):
+        self.timeout = ms
+
+
+def test_one_call_answers_many_fingerprints():
+    # Made-up requests at 1, 2 and 3 s for each of 50 fingerprints; the one at 3 s asks for a new answer.
+    rows = [
+        {"instance": "i", "gid": f"g{g:02d}", "ts_us": s * 1_000_000, "rid": f"{g:02d}-{s}", "decides": True, "row": f"{g:02d}-{s}",
+         "max_age_s": 0 if s == 3 else -1, "serve_failures": False, "has_response": True, "status_code": 200}
+        for s in (3, 1, 2) for g in range(50)
+    ]
+    state, found = HeldState(), {}
+    for watermark, frames in ((0, [pd.DataFrame(rows[:70]), pd.DataFrame(rows[70:])]), (1_500, []), (9_000, [])):
+        state.watermark, state.hasTimedOut = watermark, not frames
+        for frame in stream_jobs.decide((7,), iter(frames), state):
+            found |= {r.row: (r.decision, r.anchor_rid, r.served_status) for r in frame.itertuples()}
+        assert len(found) == {0: 0, 1_500: 50, 9_000: 150}[watermark]
+    assert state.timeout == 2_000
+    for g in range(50):
+        assert [found[f"{g:02d}-{s}"] for s in (1, 2, 3)] == [("fetched", "", 200), ("hit", f"{g:02d}-1", 200), ("fetched", "", 200)]
+
+
 def test_small_files_share_a_batch(spark, sf001, tmp_path):
     data = str(tmp_path / "data")
     whole, files = split_folder(sf001, data, parts=5)
