@@ -119,7 +119,7 @@ def test_frontier_parses_each_page_once(spark):
 
 
 def test_each_page_job_parses_a_page_once(spark, sf001):
-    for job in (jobs.inbound_link_counts,):
+    for job in (jobs.inbound_link_counts, jobs.extract_page_records):
         assert python_steps(job(spark, sf001)) == 1, job.__name__
 
 
