@@ -16,7 +16,7 @@ from crawlframe.plans import routing as batch_jobs
 from crawlframe.plans import sessions as session_jobs
 from crawlframe.sources.tables import read_stream
 from crawlframe.streaming import jobs as stream_jobs
-from crawlframe.streaming.arrivals import Arrivals, read_written, run_stream
+from crawlframe.streaming.arrivals import Arrivals, read_written, run_stream, run_to_table
 from crawlframe.streaming.jobs import CompleteLog, LiveCrawl, sessions_and_cookies
 
 from brute_force import kept_rows, late_rids, route
@@ -158,6 +158,22 @@ def test_small_files_share_a_batch(spark, sf001, tmp_path):
         assert len(sizes) == expected and sum(sizes) == whole.num_rows
 
 
+def test_streams_hold_their_state_in_few_partitions(spark, tmp_path):
+    given = spark.conf.get("spark.sql.shuffle.partitions")
+    # Made-up rows, each of them twice.
+    spark.range(100).selectExpr("id % 50 AS id").write.parquet(str(tmp_path / "rows"))
+    rows = spark.readStream.schema("id long").parquet(str(tmp_path / "rows")).dropDuplicates(["id"])
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        run_to_table(rows, str(tmp_path / "progress"), str(tmp_path / "table"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", given)
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 50
+    held = [name for name in os.listdir(tmp_path / "progress" / "state" / "0") if name.isdigit()]
+    assert len(held) == 2 * spark.sparkContext.defaultParallelism
+
+
 def test_unreadable_tables_are_an_error(spark, tmp_path):
     folder = tmp_path / "state"
     assert read_written(spark, str(folder)) is None
