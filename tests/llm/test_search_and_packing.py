@@ -1,13 +1,17 @@
 import math
 import os
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from crawlframe.llm import top_k as search
 from crawlframe.llm.decontaminate import leaked_items, string_tiles
 from crawlframe.llm.packing import pack_sequences
+from crawlframe.llm.words import _Powers, shingle_sets
 
 from .helpers import invented_words
 
@@ -69,9 +73,20 @@ def test_short_items_must_occur_as_a_whole(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(2, 10), (2, 11), (3, 11)}
 
 
-def test_tiles_do_not_overlap():
-    import numpy as np
+def test_hashing_many_texts_takes_little_memory(monkeypatch):
+    for name in ("up", "down"):
+        monkeypatch.setattr(_Powers, name, np.ones(1, dtype=np.uint64))
+    texts = pa.array([" ".join(invented_words(500, seed)) for seed in range(1000)])
+    assert texts.nbytes > 2_000_000
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in shingle_sets(texts, 3)) == 1000
+        assert tracemalloc.get_traced_memory()[1] < 16_000_000
+    finally:
+        tracemalloc.stop()
+
 
+def test_tiles_do_not_overlap():
     # Text words 0-9 equal item words 0-9, and text words 20-27 equal item words 5-12.
     starts = [*range(8), *range(20, 26)]
     places = [*range(8), *range(5, 11)]
